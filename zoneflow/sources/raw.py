@@ -20,6 +20,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from zoneflow.functions import payload as P
 from zoneflow.settings import require_json_settings
@@ -101,16 +102,59 @@ def hour_directories(
     return found
 
 
-def scan_raw_json(spark: SparkSession, raw_root: str, schema: str | None = None) -> DataFrame:
+def scan_raw_json(spark: SparkSession, raw_root: str, schema: StructType | str | None = None) -> DataFrame:
     """Spark's JSON reader over the whole raw zone, descending every directory.
 
     The schema is inferred from the data unless given; a column holding mixed
-    kinds comes back as text, which the sales rules read.
+    kinds comes back as text, which the sales rules read. Keys are inferred
+    with their case. When spellings differ only in case (``Amount`` next to
+    ``amount``), Spark's reader would keep one and lose the other, so the zone
+    is read through ``normalized_object`` instead and each lower-case column
+    gets the inferred type (text where the spellings' types differ).
     """
+    key = "spark.sql.caseSensitive"
     reader = spark.read.option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(raw_root)
+    if schema is None:
+        previous = spark.conf.get(key, "false")
+        spark.conf.set(key, "true")
+        try:
+            schema = reader.json(raw_root).schema
+        finally:
+            spark.conf.set(key, previous)
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    folded = fold_case_variants(schema)
+    if folded is None:
+        return reader.schema(schema).json(raw_root)
+    require_json_settings(spark)
+    m = read_raw_lines(spark, raw_root).select(normalized_object(F.col("line")).alias("_m")).where(F.col("_m").isNotNull())
+    cols = []
+    for field in folded.fields:
+        v = F.try_element_at("_m", F.lit(field.name))
+        if isinstance(field.dataType, StringType):
+            cols.append(P.value_text(v).alias(field.name))
+        else:
+            cols.append(F.try_variant_get(v, "$", field.dataType.simpleString()).alias(field.name))
+    return m.select(*cols)
+
+
+def fold_case_variants(schema: StructType) -> StructType | None:
+    """The schema with names differing only in case merged into one lower-case field.
+
+    None when no two names clash. Merged fields keep their type when all
+    spellings agree, else become text. Spark's corrupt-record column is dropped.
+    """
+    groups: dict[str, list[StructField]] = {}
+    for f in schema.fields:
+        if f.name != "_corrupt_record":
+            groups.setdefault(f.name.lower(), []).append(f)
+    if all(len(fs) == 1 for fs in groups.values()):
+        return None
+    fields = []
+    for lowered, fs in groups.items():
+        same = all(f.dataType == fs[0].dataType for f in fs)
+        fields.append(StructField(lowered, fs[0].dataType if same else StringType(), True))
+    return StructType(fields)
 
 
 def normalized_object(line: Column) -> Column:
