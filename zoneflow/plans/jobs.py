@@ -165,7 +165,9 @@ def run_pipeline(
         streams.await_all(
             [streams.curate_incremental(spark, layout.raw, layout.curated, layout.checkpoint("curate"), trigger=AVAILABLE_NOW)]
         )
-    curated_to_summary(spark, layout.curated, layout.summary, "summary")
+    if not curated_to_summary(spark, layout.curated, layout.summary, "summary"):
+        log.info("pipeline: nothing curated yet; no tables to register")
+        return spark.createDataFrame([], "region string, total_sales decimal(22,2)")
     serving.register_zone_tables(spark, layout.curated, layout.summary, database, layout.catalog)
     return serving.run_named(spark, query, database)
 

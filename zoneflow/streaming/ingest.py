@@ -36,8 +36,11 @@ def read_inbox(
     schema: str = INBOX_SCHEMA,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The pushed-record stream as an unbounded DataFrame with a declared schema."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """The pushed-record stream as an unbounded DataFrame with a declared schema.
+
+    Files are picked up anywhere below ``inbox_path``, oldest first.
+    """
+    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(inbox_path)
