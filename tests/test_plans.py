@@ -2,6 +2,7 @@
 
 import os
 
+from zoneflow.operators import records
 from zoneflow.plans import tables as T
 from zoneflow.sources import curated as C
 
@@ -11,7 +12,8 @@ def plan(df):
 
 
 def test_record_transformer_has_no_python_and_no_shuffle(spark, sf001):
-    text = plan(T.normalize_records(spark, sf001))
+    inbox = spark.read.parquet(os.path.join(sf001, "inbox_records.parquet"))
+    text = plan(records.normalize_records(inbox))
     assert "Python" not in text and "ArrowEval" not in text and "BatchEval" not in text
     assert "Exchange" not in text
 

@@ -154,15 +154,48 @@ def envelope_transform(batches: DataFrame, records_col: str = "records", batch_c
 
     One output batch per input batch, one output element per input element,
     same order and IDs. The batch row is rewritten with ``transform``; nothing
-    is exploded or shuffled.
+    is exploded or shuffled. Expressions inside a lambda share no common
+    subexpressions, so the work is staged: each pass stores its result in a
+    struct field that the next pass reads, and every payload is decoded and
+    parsed exactly once.
     """
     require_json_settings(batches.sparkSession)
-
-    def element(r: Column) -> Column:
-        result, data, _ = transform_record(r["recordId"], r["data"])
-        return F.struct(r["recordId"].alias("recordId"), result.alias("result"), data.alias("data"))
-
-    out = F.transform(F.col(records_col), element)
+    decoded = F.transform(
+        F.col(records_col),
+        lambda r: F.struct(
+            r["recordId"].alias("recordId"),
+            r["data"].alias("data"),
+            P.decode_payload(r["data"]).alias("payload"),
+        ),
+    )
+    parsed = F.transform(
+        decoded,
+        lambda r: F.struct(
+            r["recordId"].alias("recordId"),
+            r["data"].alias("data"),
+            r["payload"].alias("payload"),
+            F.when(r["payload"] != "", P.parse_object(r["payload"])).alias("obj"),
+        ),
+    )
+    classified = F.transform(
+        parsed,
+        lambda r: F.struct(
+            r["recordId"].alias("recordId"),
+            r["data"].alias("data"),
+            r["obj"].alias("obj"),
+            F.when(r["recordId"].isNull(), F.lit(P.FAILED)).otherwise(P.classify(r["payload"], r["obj"])).alias("result"),
+        ),
+    )
+    out = F.transform(
+        classified,
+        lambda r: F.struct(
+            r["recordId"].alias("recordId"),
+            r["result"].alias("result"),
+            F.when(r["result"] == P.OK, P.encode_ndjson(P.object_json(P.lowercase_entries(r["obj"]))))
+            .otherwise(r["data"])
+            .alias("data"),
+        ),
+    )
     return batches.select(
         batch_col,
         F.coalesce(out, F.array().cast(f"array<{RECORD_STRUCT}>")).alias("records"),

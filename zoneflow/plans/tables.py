@@ -20,7 +20,7 @@ from zoneflow.operators.standardize import cast_sales_decimal as _cast_sales
 from zoneflow.operators.standardize import default_null_sales as _default_null
 from zoneflow.operators.standardize import source_amount
 from zoneflow.operators.standardize import standardize_sales as _standardize
-from zoneflow.settings import require_json_settings, unique_name
+from zoneflow.settings import require_json_settings, spread, unique_name
 from zoneflow.sources.raw import discover_schema, normalized_rows, typed_raw_rows
 
 
@@ -33,7 +33,7 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _inbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "inbox_records")
+    return spread(load(spark, tables_dir, "inbox_records"))
 
 
 def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def explode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def envelope_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.envelope_transform(load(spark, tables_dir, "delivery_batches"))
+    return records.envelope_transform(spread(load(spark, tables_dir, "delivery_batches")))
 
 
 def record_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def record_counts_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "raw_lines").select("object_key", "line_no", "line")
+    return spread(load(spark, tables_dir, "raw_lines").select("object_key", "line_no", "line"))
 
 
 def scan_raw_json_normalized_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

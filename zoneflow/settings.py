@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Nested objects may repeat a key (the last value counts); the variant parser
 # refuses them unless this is on.
@@ -54,3 +54,17 @@ def run_folder(base: str, prefix: str = "run") -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe name unique to this run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over the cluster when its scan gives fewer tasks than cores.
+
+    Per-row parsing is CPU-bound; a few large files or row groups would
+    otherwise leave most cores idle. Large inputs already split into far more
+    partitions than cores and pass through untouched, so no shuffle is added
+    where it would cost the most.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
