@@ -213,6 +213,17 @@ def land_raw(normalized: DataFrame, raw_root: str, ts_col: str = "arrival_ts") -
     )
 
 
+def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Lines landed by ingest with their arrival hour, partition columns as integers.
+
+    The hour columns are cast after the read, so they are integers whatever
+    the session's partition-inference setting; filters on them still prune
+    directories.
+    """
+    df = spark.read.text(raw_root)
+    return df.select("value", *[F.col(c).cast("int").alias(c) for c in LANDING_PARTITIONS])
+
+
 # Kinds of JSON values, as the schema discovery reports them.
 def _kind(value: Column) -> Column:
     t = F.schema_of_variant(value)
