@@ -12,7 +12,7 @@ lower-cased with the later key winning, one JSON line per record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that Python's str.strip() removes: ASCII white space, the
@@ -90,6 +90,24 @@ def decode_failure(data: Column | str) -> Column:
     )
 
 
+def wrap_for_parse(payload: Column, digest: Column) -> Column:
+    """The payload wrapped with its own digest, ready for ``parse_wrapped``."""
+    return F.concat(F.lit('{"p":'), payload, F.lit(',"h":"'), digest, F.lit('"}'))
+
+
+def parse_wrapped(wrapped: Column) -> Column:
+    """Strict parse of a wrapped payload into ``struct<p: map<string,variant>, h: string>``."""
+    return F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT_JSON)
+
+
+def object_from(parsed: Column, digest: Column) -> Column:
+    """The parsed object, or null unless the digest proves nothing trailed the payload."""
+    return F.when(
+        parsed.getField("p").isNotNull() & (parsed.getField("h") == digest),
+        parsed.getField("p"),
+    )
+
+
 def parse_object(payload: Column | str) -> Column:
     """Parse text strictly as exactly one JSON object.
 
@@ -99,15 +117,38 @@ def parse_object(payload: Column | str) -> Column:
     value and ignores what follows, so the payload is wrapped together with its
     own MD5 digest: the digest field parses back only when nothing trails the
     payload, and no payload can contain its own digest.
+
+    As one expression the parse appears more than once; frames should use
+    ``with_object``, which stages it so each payload is parsed once.
     """
     payload = _col(payload)
     digest = F.md5(payload)
-    wrapped = F.concat(F.lit('{"p":'), payload, F.lit(',"h":"'), digest, F.lit('"}'))
-    parsed = F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT_JSON)
-    return F.when(
-        parsed.getField("p").isNotNull() & (parsed.getField("h") == digest),
-        parsed.getField("p"),
+    return object_from(parse_wrapped(wrap_for_parse(payload, digest)), digest)
+
+
+def with_object(df: DataFrame, text: Column, name: str = "_object") -> DataFrame:
+    """Add the strictly parsed object of ``text`` as column ``name``, parsing each row once.
+
+    Digest, parse and check are separate projections: each intermediate is
+    referenced more than once and is not cheap, so Catalyst keeps them apart
+    instead of inlining (and re-evaluating) them.
+    """
+    staged = df.withColumn("_obj_digest", F.md5(text)).withColumn(
+        "_obj_parsed", parse_wrapped(wrap_for_parse(text, F.col("_obj_digest")))
     )
+    return staged.withColumn(name, object_from(F.col("_obj_parsed"), F.col("_obj_digest"))).drop(
+        "_obj_digest", "_obj_parsed"
+    )
+
+
+def keep_present(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``value`` as column ``name`` and keep only rows where it is not null.
+
+    A ``Filter`` on a computed column is pushed below its projection with the
+    expression copied in, so the value would be computed twice; a generator
+    over a one-element array drops the nulls with a single evaluation.
+    """
+    return df.select("*", F.explode(F.filter(F.array(value), lambda v: v.isNotNull())).alias(name))
 
 
 def dedupe_last(entries: Column, key=lambda e: e["key"]) -> Column:
@@ -141,6 +182,19 @@ def lowercase_entries(obj: Column) -> Column:
     return dedupe_last(lowered)
 
 
+def with_lowercase_keys(df: DataFrame, obj: Column, name: str) -> DataFrame:
+    """Add ``obj`` with lower-cased, unique top-level keys as column ``name``.
+
+    The lower-cased entries are their own projection, so the clash check and
+    the dedupe read a column instead of recomputing the entries.
+    """
+    staged = df.withColumn(
+        "_lc_entries",
+        F.transform(F.map_entries(obj), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))),
+    )
+    return staged.withColumn(name, F.map_from_entries(dedupe_last(F.col("_lc_entries")))).drop("_lc_entries")
+
+
 def lowercase_keys(obj: Column) -> Column:
     """``map<string,variant>`` with lower-cased, unique top-level keys."""
     return F.map_from_entries(lowercase_entries(obj))

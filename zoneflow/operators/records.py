@@ -28,11 +28,16 @@ RECORD_STRUCT = "struct<recordId:string,result:string,data:string>"
 
 
 def _with_parse(df: DataFrame, data_col: str) -> DataFrame:
-    """Add the decoded payload and the parsed object as helper columns."""
+    """Add the decoded payload and the parsed object as helper columns, each computed once."""
     require_json_settings(df.sparkSession)
-    return df.withColumn("_payload", P.decode_payload(F.col(data_col))).withColumn(
-        "_object", F.when(F.col("_payload") != "", P.parse_object(F.col("_payload")))
-    )
+    decoded = df.withColumn("_payload", P.decode_payload(F.col(data_col)))
+    return P.with_object(decoded, F.when(F.col("_payload") != "", F.col("_payload")), "_object")
+
+
+def _objects_only(df: DataFrame, data_col: str) -> DataFrame:
+    """Rows whose payload is a JSON object, with ``_object``; nothing is parsed twice."""
+    parsed = _with_parse(df, data_col).withColumnRenamed("_object", "_candidate")
+    return P.keep_present(parsed, F.col("_candidate"), "_object").drop("_candidate")
 
 
 def decode_payload(df: DataFrame, data_col: str = "data", keep: tuple[str, ...] = ("record_id", "arrival_ts")) -> DataFrame:
@@ -48,7 +53,9 @@ def drop_empty_payloads(df: DataFrame, data_col: str = "data", keep: tuple[str,
 
 def parse_json_objects(df: DataFrame, data_col: str = "data", keep: tuple[str, ...] = ("record_id", "arrival_ts")) -> DataFrame:
     """For non-blank payloads: whether it is one JSON object, and that object as JSON text."""
-    parsed = _with_parse(df, data_col).where(F.col("_payload") != "")
+    decoded = df.withColumn("_text", P.decode_payload(F.col(data_col)))
+    present = P.keep_present(decoded, F.when(F.col("_text") != "", F.col("_text")), "_payload").drop("_text")
+    parsed = P.with_object(present, F.col("_payload"), "_object")
     return parsed.select(
         *keep,
         F.col("_object").isNotNull().alias("is_object"),
@@ -58,13 +65,13 @@ def parse_json_objects(df: DataFrame, data_col: str = "data", keep: tuple[str, .
 
 def lowercase_json_keys(df: DataFrame, data_col: str = "data", keep: tuple[str, ...] = ("record_id", "arrival_ts")) -> DataFrame:
     """For payloads that are JSON objects: the object with lower-cased top-level keys."""
-    parsed = _with_parse(df, data_col).where(F.col("_object").isNotNull())
+    parsed = _objects_only(df, data_col)
     return parsed.select(*keep, P.object_json(P.lowercase_entries(F.col("_object"))).alias("normalized"))
 
 
 def encode_ndjson(df: DataFrame, data_col: str = "data", keep: tuple[str, ...] = ("record_id", "arrival_ts")) -> DataFrame:
     """For payloads that are JSON objects: the normalized JSON line, base64-encoded."""
-    parsed = _with_parse(df, data_col).where(F.col("_object").isNotNull())
+    parsed = _objects_only(df, data_col)
     line = P.object_json(P.lowercase_entries(F.col("_object")))
     return parsed.select(*keep, P.encode_ndjson(line).alias("data"))
 
@@ -77,7 +84,7 @@ def ok_fields(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """For records the transformer marks ``Ok``: chosen keys of the lower-cased object, as text."""
-    parsed = _with_parse(df, data_col).where(F.col(id_col).isNotNull() & F.col("_object").isNotNull())
+    parsed = _objects_only(df.where(F.col(id_col).isNotNull()), data_col)
     m = P.lowercase_keys(F.col("_object"))
     return parsed.select(*keep, *[P.value_text(F.try_element_at(m, F.lit(k))).alias(k) for k in keys])
 

@@ -126,8 +126,7 @@ def scan_raw_json(spark: SparkSession, raw_root: str, schema: StructType | str |
     folded = fold_case_variants(schema)
     if folded is None:
         return reader.schema(schema).json(raw_root)
-    require_json_settings(spark)
-    m = read_raw_lines(spark, raw_root).select(normalized_object(F.col("line")).alias("_m")).where(F.col("_m").isNotNull())
+    m = with_normalized_objects(read_raw_lines(spark, raw_root).select("line"))
     cols = []
     for field in folded.fields:
         v = F.try_element_at("_m", F.lit(field.name))
@@ -158,10 +157,27 @@ def fold_case_variants(schema: StructType) -> StructType | None:
 
 
 def normalized_object(line: Column) -> Column:
-    """A raw line as a lower-cased ``map<string,variant>``, null unless it is one JSON object."""
+    """A raw line as a lower-cased ``map<string,variant>``, null unless it is one JSON object.
+
+    A single expression, usable anywhere a column is; on frames prefer
+    ``with_normalized_objects``, which parses each line exactly once.
+    """
     return P.lowercase_keys(P.parse_object(P.strip_unicode(line)))
 
 
+def with_normalized_objects(lines: DataFrame, line_col: str = "line", name: str = "_m") -> DataFrame:
+    """Lines that are one JSON object, with that object (keys lower-cased) as ``name``.
+
+    Strip, digest, parse, check and lower-case are staged projections and the
+    non-objects are dropped by a generator, so each line is parsed once.
+    """
+    require_json_settings(lines.sparkSession)
+    stripped = lines.withColumn("_text", P.strip_unicode(F.col(line_col)))
+    parsed = P.with_object(stripped, F.col("_text"), "_candidate").drop("_text")
+    objects = P.keep_present(parsed, F.col("_candidate"), "_raw_object").drop("_candidate")
+    return P.with_lowercase_keys(objects, F.col("_raw_object"), name).drop("_raw_object")
+
+
 def normalized_rows(
     lines: DataFrame,
     line_col: str = "line",
@@ -173,9 +189,8 @@ def normalized_rows(
     Strings come out as their value, other values as JSON text, and a missing
     key or JSON null as null. Blank and malformed lines give no row.
     """
-    require_json_settings(lines.sparkSession)
     keep = [c for c in keep if c in lines.columns]
-    m = lines.select(*keep, normalized_object(F.col(line_col)).alias("_m")).where(F.col("_m").isNotNull())
+    m = with_normalized_objects(lines.select(*keep, line_col), line_col)
     return m.select(*keep, *[P.value_text(F.try_element_at("_m", F.lit(k))).alias(k) for k in keys])
 
 
@@ -246,8 +261,7 @@ def discover_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     values), summed partially per task; a key found on every line costs no
     more than a rare one.
     """
-    require_json_settings(lines.sparkSession)
-    m = lines.select(normalized_object(F.col(line_col)).alias("_m")).where(F.col("_m").isNotNull())
+    m = with_normalized_objects(lines.select(line_col), line_col)
     entries = m.select(F.explode(F.map_entries("_m")).alias("e")).select(
         F.col("e.key").alias("name"), _kind(F.col("e.value")).alias("kind")
     )
@@ -275,8 +289,7 @@ def typed_raw_rows(lines: DataFrame, columns: Sequence[tuple[str, str]], line_co
     Scalars get their SQL type (values of another kind read as null); objects
     and arrays stay semi-structured as ``variant``.
     """
-    require_json_settings(lines.sparkSession)
-    m = lines.select(normalized_object(F.col(line_col)).alias("_m")).where(F.col("_m").isNotNull())
+    m = with_normalized_objects(lines.select(line_col), line_col)
     cols = []
     for name, kind in columns:
         v = F.try_element_at("_m", F.lit(name))
