@@ -2,9 +2,9 @@
 
 Names are lower-cased, ``amount`` stands in for a missing ``sales`` column,
 and the value becomes ``decimal(12,2)`` with ``0.00`` for anything missing or
-unreadable. The column choice is made once per frame, from its schema, the
-way the curation job always worked; ``per_row=True`` instead takes each
-row's own ``sales`` value, else its ``amount``.
+unreadable. By default the column choice is made once per frame, from its
+schema; ``per_row=True`` instead takes each row's own ``sales`` value, else
+its ``amount``.
 
 Every function is a ``DataFrame -> DataFrame`` projection (no shuffle), usable
 with ``df.transform`` on batch and streaming frames alike.
