@@ -149,3 +149,33 @@ def test_envelope_null_and_empty_batches(spark):
     assert out[1] == [] and out[2] == []
     assert [(e["recordId"], e["result"]) for e in out[3]] == [(None, "ProcessingFailed"), ("x", "ProcessingFailed"), ("y", "Ok")]
     assert records.explode_envelope(batches).count() == 3
+
+
+def test_failure_reasons_and_late_events(spark):
+    from zoneflow.operators import audit
+    from zoneflow.operators.standardize import standardize_sales
+
+    rows = [
+        ("a", "2024-03-05 12:00:00", "p1", b64('{"ts": "2024-03-05T11:00:00Z", "amount": 5}')),
+        ("b", "2024-03-05 12:00:00", "p1", b64('{"ts": "2024-03-02T12:00:00Z", "sales": "2.50"}')),
+        ("c", "2024-03-05 23:00:00", "p1", b64('{"ts": "not a time", "sales": 1}')),
+        ("d", "2024-03-06 01:00:00", "p2", b64('{"TS": "2024-03-04T00:59:59Z", "Amount": 7}')),
+        ("e", "2024-03-06 01:00:00", "p2", "!!x="),
+        ("f", "2024-03-06 01:00:00", "p2", b64("[1]")),
+        ("g", "2024-03-06 01:00:00", "p2", None),
+    ]
+    df = spark.createDataFrame(rows, "record_id string, ts string, source_id string, data string").select(
+        "record_id", F.to_timestamp("ts").alias("arrival_ts"), "source_id", "data"
+    )
+    reasons = audit.failure_reasons(records.normalize_records(df, keep=("source_id",), with_error=True))
+    got = sorted((r["source_id"], r["error"], r["records"]) for r in reasons.collect())
+    assert got == [
+        ("p2", "data is not valid padded base64", 1),
+        ("p2", "data is null", 1),
+        ("p2", "payload is not exactly one JSON object", 1),
+    ]
+    fields = records.ok_fields(df, keys=("ts", "amount", "sales"), keep=("arrival_ts",))
+    late = {r["arrival_day"].isoformat(): r for r in audit.late_events(standardize_sales(fields, per_row=True)).collect()}
+    assert (late["2024-03-05"]["records"], late["2024-03-05"]["timed"], late["2024-03-05"]["late"]) == (3, 2, 1)
+    assert str(late["2024-03-05"]["late_sales"]) == "2.50"
+    assert (late["2024-03-06"]["late"], str(late["2024-03-06"]["late_sales"])) == (1, "7.00")

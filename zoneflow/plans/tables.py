@@ -73,6 +73,16 @@ def record_counts_by_arrival_hour(spark: SparkSession, tables_dir: str) -> DataF
     return audit.counts_by_arrival_hour(records.normalize_records(_inbox(spark, tables_dir)))
 
 
+def failure_reasons_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    normalized = records.normalize_records(_inbox(spark, tables_dir), keep=("source_id",), with_error=True)
+    return audit.failure_reasons(normalized)
+
+
+def late_events_by_arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fields = records.ok_fields(_inbox(spark, tables_dir), keys=("ts", "amount", "sales"), keep=("arrival_ts",))
+    return audit.late_events(_standardize(fields, per_row=True))
+
+
 def redelivered_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     inbox = _inbox(spark, tables_dir).select("record_id", "arrival_ts", "source_id", "data")
     return audit.redelivery_by_source(inbox)
