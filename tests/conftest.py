@@ -1,4 +1,3 @@
-import base64
 import os
 
 import pytest
@@ -29,7 +28,3 @@ def data_dir():
 def sf001(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
-
-def b64(text: str | bytes) -> str:
-    raw = text.encode("utf-8") if isinstance(text, str) else text
-    return base64.b64encode(raw).decode("ascii")

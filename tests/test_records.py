@@ -5,7 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import b64
+from payload_encoding import b64
 from pyspark.sql import functions as F
 from reference_transformer import canonical, transform
 

@@ -4,7 +4,7 @@ import json
 import os
 from decimal import Decimal
 
-from conftest import b64
+from payload_encoding import b64
 from pyspark.sql import functions as F
 
 from zoneflow.layout import Layout
