@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.layout import Layout
 from zoneflow.operators.aggregate import compute_aggregations
-from zoneflow.operators.standardize import standardize_sales
+from zoneflow.operators.standardize import source_amount, standardize_sales
 from zoneflow.plans import serving
 from zoneflow.sources.curated import read_curated, read_or_none, write_curated, write_summary
 from zoneflow.sources.raw import CURATED_KEYS, hour_directories, normalized_rows, read_raw_lines
@@ -72,11 +72,8 @@ def raw_to_curated(
         log.info("%s: no raw input under %s; nothing written", job_name, raw_path)
         return JobResult(job_name, False, {})
     rows = normalized_rows(lines, keep=(), keys=keys)
-    source = F.coalesce(*[F.col(c) for c in ("sales", "amount") if c in rows.columns]) if (
-        {"sales", "amount"} & set(rows.columns)
-    ) else F.lit(None)
     obs = Observation(f"{job_name}_metrics")
-    curated = standardize_sales(rows.withColumn("_source", source), per_row=per_row)
+    curated = standardize_sales(rows.withColumn("_source", source_amount(rows)), per_row=per_row)
     curated = curated.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
