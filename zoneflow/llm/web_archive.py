@@ -87,9 +87,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     described = _described(pages)
     total = described.select(F.sum("bytes")).first()[0] or 0
     revisits = resolve_revisits(described.drop("html", "url"))
-    files = 1 + total // _ARCHIVE_BYTES
-    spread = described.repartition(max(files, pages.sparkSession.sparkContext.defaultParallelism), "page_id")
-    records = spread.join(revisits, "page_id", "left").select(_record(date).alias("value"))
+    files = max(1 + total // _ARCHIVE_BYTES, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread, revisits = (rows.repartition(files, "page_id") for rows in (described, revisits))
+    records = spread.join(revisits.hint("merge"), "page_id", "left").select(_record(date).alias("value"))
     records.write.option("lineSep", _END.decode()).option("compression", "gzip").text(path)
 
 
