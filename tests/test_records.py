@@ -43,6 +43,11 @@ EDGE_CASES = [
     ("null-value", b64('{"A": null}'), "Ok"),
     ("array", b64("[1, 2]"), "ProcessingFailed"),
     ("number", b64("42"), "ProcessingFailed"),
+    ("further-member", b64('{"a":1},"x":2'), "ProcessingFailed"),
+    ("repeated-member", b64('{"a":1},"p":{"amount":99}'), "ProcessingFailed"),
+    ("second-object", b64('{"a":1},{"b":2}'), "ProcessingFailed"),
+    ("closed-array", b64('{"a":1}]'), "ProcessingFailed"),
+    ("comma-after", b64('{"a":1},'), "ProcessingFailed"),
     ("string", b64('"x"'), "ProcessingFailed"),
     ("json-null", b64("null"), "ProcessingFailed"),
     ("truncated", b64('{"a": 1'), "ProcessingFailed"),

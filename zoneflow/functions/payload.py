@@ -34,7 +34,7 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Settings the parse relies on; see ``zoneflow.settings.require_json_settings``.
 PAYLOAD_SCHEMA = "map<string,variant>"
-_WRAPPED_SCHEMA = f"struct<p: {PAYLOAD_SCHEMA}, h: string>"
+_WRAPPED_SCHEMA = f"array<{PAYLOAD_SCHEMA}>"
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -92,20 +92,18 @@ def decode_failure(data: Column | str) -> Column:
 
 def wrap_for_parse(payload: Column, digest: Column) -> Column:
     """The payload wrapped with its own digest, ready for ``parse_wrapped``."""
-    return F.concat(F.lit('{"p":'), payload, F.lit(',"h":"'), digest, F.lit('"}'))
+    return F.concat(F.lit("["), payload, F.lit(',{"h":"'), digest, F.lit('"}]'))
 
 
 def parse_wrapped(wrapped: Column) -> Column:
-    """Strict parse of a wrapped payload into ``struct<p: map<string,variant>, h: string>``."""
+    """Strict parse of a wrapped payload into an array: the payload's object, then its digest."""
     return F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT_JSON)
 
 
 def object_from(parsed: Column, digest: Column) -> Column:
-    """The parsed object, or null unless the digest proves nothing trailed the payload."""
-    return F.when(
-        parsed.getField("p").isNotNull() & (parsed.getField("h") == digest),
-        parsed.getField("p"),
-    )
+    """The parsed object, or null unless exactly the payload and its digest were read."""
+    proof = F.try_element_at(F.get(parsed, F.lit(1)), F.lit("h")).cast("string")
+    return F.when((F.size(parsed) == 2) & (proof == digest), F.get(parsed, F.lit(0)))
 
 
 def parse_object(payload: Column | str) -> Column:
@@ -115,8 +113,9 @@ def parse_object(payload: Column | str) -> Column:
     (repeated keys kept; see ``dedupe_last``) or null when the text is not one
     standard JSON object. Spark's JSON reader stops at the end of the first
     value and ignores what follows, so the payload is wrapped together with its
-    own MD5 digest: the digest field parses back only when nothing trails the
-    payload, and no payload can contain its own digest.
+    own MD5 digest in an array of two: text after the object, such as further
+    members or a second object, adds elements or breaks the array, and no
+    payload can contain its own digest.
 
     As one expression the parse appears more than once; frames should use
     ``with_object``, which stages it so each payload is parsed once.
