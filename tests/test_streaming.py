@@ -113,3 +113,21 @@ def test_pipeline_rerun_changes_nothing(spark, tmp_path):
     second = sorted(jobs.run_pipeline(spark, layout, database="pipeline_db_test").collect())
     assert first == second
     assert {r["region"]: r["total_sales"] for r in first} == {"North": Decimal("10.00"), "South": Decimal("2.50")}
+
+
+def test_a_file_much_older_than_others_is_still_read(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    rows = spark.createDataFrame([("new", None, "s", "e30=")], SCHEMA).coalesce(1)
+
+    def read():
+        stream = streams.read_inbox(spark, str(inbox))
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state"))
+        streams.await_all([writer.trigger(availableNow=True).start(str(tmp_path / "seen"))])
+        return spark.read.parquet(str(tmp_path / "seen")).count()
+
+    rows.write.parquet(str(inbox / "a"))
+    assert read() == 1
+    rows.write.parquet(str(inbox / "b"))
+    for file in (inbox / "b").glob("*.parquet"):
+        os.utime(file, (file.stat().st_mtime - 30 * 86400,) * 2)
+    assert read() == 2

@@ -31,6 +31,13 @@ SALES_EVENT_KEYS = ("id", "region", "amount", "sales", "category", "store", "cus
 CURATED_KEYS = (*SALES_EVENT_KEYS, "items", "props")
 
 
+# Hourly directories of the raw zone: files from elsewhere, and what ingest lands.
+HOUR_PATTERNS = ("{:%Y/%m/%d/%H}", "year={0:%Y}/month={0:%m}/day={0:%d}/hour={0:%H}")
+
+# More different keys than this are taken for data that was written as keys.
+MOST_KEYS = 5000
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path as Spark's file listing spells it (scheme included)."""
     jvm = spark._jvm
@@ -80,10 +87,12 @@ def hour_directories(
     raw_root: str,
     start: datetime,
     end: datetime,
-    pattern: str = "{:%Y/%m/%d/%H}",
+    patterns: Sequence[str] = HOUR_PATTERNS,
 ) -> list[str]:
     """Existing hourly directories of the raw zone for UTC hours in ``[start, end)``.
 
+    Both layouts are looked for: ``YYYY/MM/DD/HH`` and what ingest writes.
+
     Only directory names are checked, one per hour; nothing is read, so a
     scan of those directories touches no other hour.
     """
@@ -94,10 +103,11 @@ def hour_directories(
         hour += timedelta(hours=1)
     found = []
     while hour < end:
-        path = os.path.join(raw_root, pattern.format(hour))
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        if hpath.getFileSystem(conf).exists(hpath):
-            found.append(path)
+        for pattern in patterns:
+            path = os.path.join(raw_root, pattern.format(hour))
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            if hpath.getFileSystem(conf).exists(hpath):
+                found.append(path)
         hour += timedelta(hours=1)
     return found
 
@@ -194,16 +204,29 @@ def normalized_rows(
     return m.select(*keep, *[P.value_text(F.try_element_at("_m", F.lit(k))).alias(k) for k in keys])
 
 
+def curated_keys(lines: DataFrame, line_col: str = "line") -> list[str]:
+    """Lower-case top-level keys that occur in the raw lines: sales-event keys first, then others by name.
+
+    One distributed pass returns the distinct keys. An empty key is left out,
+    as no column can have that name.
+    """
+    found = with_normalized_objects(lines.select(line_col), line_col).select(F.explode(F.map_keys("_m")).alias("key"))
+    keys = {row["key"] for row in found.where("key != ''").distinct().limit(MOST_KEYS + 1).collect()}
+    if len(keys) > MOST_KEYS:
+        raise ValueError(f"the raw zone has more than {MOST_KEYS} different keys; name the ones to curate")
+    return [key for key in CURATED_KEYS if key in keys] + sorted(keys - set(CURATED_KEYS))
+
+
 def landing_columns(arrival: Column) -> list[Column]:
-    """year, month, day and hour of a timestamp in UTC, independent of the session time zone."""
+    """year, month, day and hour of a timestamp in UTC as text of two digits, four for the year.
+
+    They do not depend on the session time zone.
+    """
     secs = F.unix_seconds(arrival)
     day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
-    return [
-        F.year(day).alias("year"),
-        F.month(day).alias("month"),
-        F.dayofmonth(day).alias("day"),
-        F.floor(F.pmod(secs, F.lit(86400)) / 3600).cast("int").alias("hour"),
-    ]
+    hour = F.floor(F.pmod(secs, F.lit(86400)) / 3600)
+    parts = {"year": (F.year(day), 4), "month": (F.month(day), 2), "day": (F.dayofmonth(day), 2), "hour": (hour, 2)}
+    return [F.lpad(value.cast("string"), width, "0").alias(name) for name, (value, width) in parts.items()]
 
 
 def landing_rows(normalized: DataFrame, ts_col: str = "arrival_ts") -> DataFrame:

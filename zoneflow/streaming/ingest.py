@@ -28,6 +28,11 @@ INBOX_SCHEMA = "record_id string, arrival_ts timestamp, source_id string, data s
 RAW_TEXT_SCHEMA = "value string"
 DEFAULT_TRIGGER = {"processingTime": "60 seconds"}
 
+# Read files anywhere below the root, however old they are: by default Spark
+# skips files more than a week older than the newest one. The names of files
+# already read stay in the checkpoint, so consumed files are worth archiving.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def read_inbox(
     spark: SparkSession,
@@ -40,7 +45,7 @@ def read_inbox(
 
     Files are picked up anywhere below ``inbox_path``, oldest first.
     """
-    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).format(fmt).options(**_EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(inbox_path)
@@ -90,7 +95,7 @@ def ingest(
 
 def read_raw_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New raw-zone files as a stream of lines, descending every directory, oldest files first."""
-    reader = spark.readStream.schema(RAW_TEXT_SCHEMA).option("recursiveFileLookup", "true").option("lineSep", "\n")
+    reader = spark.readStream.schema(RAW_TEXT_SCHEMA).options(**_EVERY_FILE).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(raw_root).withColumnRenamed("value", "line")
