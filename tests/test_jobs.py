@@ -139,3 +139,21 @@ def test_spark_json_scan_folds_key_case(spark, zone):
     df = R.scan_raw_json(spark, zone.raw)
     assert len({c.lower() for c in df.columns}) == len(df.columns)
     assert df.count() == 7
+
+
+def test_amounts_count_when_no_record_has_sales(spark, tmp_path):
+    layout = Layout(str(tmp_path / "zone"))
+    rows = [{"id": "1", "region": "N", "amount": 450.5, "currency": "EUR"}, {"id": "2", "region": "N", "amount": 10}]
+    write_file(layout.raw, "2024/03/10/05/part-a", map(json.dumps, rows))
+    result = jobs.raw_to_curated(spark, layout.raw, layout.curated, "curate")
+    assert result.metrics == {"rows": 2, "zero_with_source": 0}
+    got = {r["id"]: (r["sales"], r["currency"]) for r in C.read_curated(spark, layout.curated).collect()}
+    assert got == {"1": (Decimal("450.50"), "EUR"), "2": (Decimal("10.00"), None)}
+
+
+def test_curation_refuses_a_zone_without_region_before_writing(spark, tmp_path):
+    layout = Layout(str(tmp_path / "zone"))
+    write_file(layout.raw, "2024/03/10/05/part-a", ['{"id":"1","amount":1}'])
+    with pytest.raises(ValueError, match="region"):
+        jobs.raw_to_curated(spark, layout.raw, layout.curated, "curate")
+    assert not os.path.exists(layout.curated)

@@ -15,19 +15,20 @@ from __future__ import annotations
 
 import argparse
 import logging
-import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.functions.payload import sales_decimal
 from zoneflow.layout import Layout
 from zoneflow.operators.aggregate import compute_aggregations
 from zoneflow.operators.standardize import source_amount, standardize_sales
 from zoneflow.plans import serving
-from zoneflow.sources.curated import read_curated, read_or_none, write_curated, write_summary
-from zoneflow.sources.raw import CURATED_KEYS, hour_directories, normalized_rows, read_raw_lines
+from zoneflow.sources.curated import PARTITION, read_curated, read_or_none, write_curated, write_summary
+from zoneflow.sources.raw import CURATED_KEYS, HOUR_PATTERNS, curated_keys, hour_directories, normalized_rows, read_raw_lines
 from zoneflow.streaming import ingest as streams
 
 log = logging.getLogger(__name__)
@@ -55,14 +56,18 @@ def raw_to_curated(
     raw_path: str,
     curated_path: str,
     job_name: str = "raw_to_curated",
-    keys=CURATED_KEYS,
+    keys: Sequence[str] | None = None,
     per_row: bool = False,
 ) -> JobResult:
     """Curation: scan every raw directory, standardize sales, append to the curated table.
 
+    The curated columns are the keys that the raw lines have, or ``keys``. So
+    ``amount`` becomes ``sales`` when no line has ``sales``, further keys are
+    kept, and a zone without any ``region`` is refused before writing.
+
     One write action. This is a full load: each run appends everything it
     reads, so running it twice doubles the totals; ``curate_incremental`` is
-    the repeatable form. Rows whose amount was present but unreadable are
+    the repeatable form. Rows whose amount was neither zero nor used are
     counted while writing, since zeroing them hides lost money.
     """
     if _owned_by_stream(spark, curated_path):
@@ -71,13 +76,20 @@ def raw_to_curated(
     if lines is None:
         log.info("%s: no raw input under %s; nothing written", job_name, raw_path)
         return JobResult(job_name, False, {})
+    keys = list(keys or curated_keys(lines))
+    if not keys:
+        log.info("%s: no JSON object under %s; nothing written", job_name, raw_path)
+        return JobResult(job_name, False, {})
+    if PARTITION not in keys:
+        raise ValueError(f"no line under {raw_path} has a '{PARTITION}'")
     rows = normalized_rows(lines, keep=(), keys=keys)
     obs = Observation(f"{job_name}_metrics")
     curated = standardize_sales(rows.withColumn("_source", source_amount(rows)), per_row=per_row)
+    lost = F.coalesce(sales_decimal("_source") != 0, F.lit(True))
     curated = curated.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_source").isNotNull() & (F.col("sales") == 0)).alias("zero_with_source"),
+        F.count_if(F.col("_source").isNotNull() & (F.col("sales") == 0) & lost).alias("zero_with_source"),
     ).drop("_source")
     write_curated(curated, curated_path)
     metrics = obs.get
@@ -114,7 +126,7 @@ def curate_hours(
     raw_root: str,
     start: datetime,
     end: datetime,
-    pattern: str = "{:%Y/%m/%d/%H}",
+    patterns: Sequence[str] = HOUR_PATTERNS,
 ) -> DataFrame:
     """Re-curate the raw files of the UTC landing hours in ``[start, end)``.
 
@@ -122,7 +134,7 @@ def curate_hours(
     follows the range, not the zone. Rows keep their file key and line number
     and take sales row by row. An empty range gives an empty frame.
     """
-    dirs = hour_directories(spark, raw_root, start, end, pattern)
+    dirs = hour_directories(spark, raw_root, start, end, patterns)
     if not dirs:
         schema = "object_key string, line_no int, id string, region string, sales decimal(12,2)"
         return spark.createDataFrame([], schema)
@@ -192,7 +204,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "curated-to-summary":
         curated_to_summary(spark, args.curated, args.summary, args.job_name)
     else:
-        run_pipeline(spark, Layout(os.path.abspath(args.root))).show(truncate=False)
+        run_pipeline(spark, Layout(args.root)).show(truncate=False)
     return 0
 
 
