@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.storage import staged
+from zoneflow.llm.storage import in_small_batches, staged
 from zoneflow.llm.words import word_hashes
 
 DEPTH = 4
@@ -70,7 +70,7 @@ def _counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                     size = 0
         yield from gathered()
 
-    found = docs.select("text").mapInArrow(count, "kind int, key bigint, n bigint")
+    found = in_small_batches(docs).select("text").mapInArrow(count, "kind int, key bigint, n bigint")
     found = staged(found.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
     return tuple(found.where(F.col("kind") == kind).select("key", "n") for kind in (0, 1))
 

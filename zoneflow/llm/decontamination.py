@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.storage import staged
+from zoneflow.llm.storage import in_small_batches, staged
 from zoneflow.llm.words import shingles, word_hashes
 
 _HASHES = np.random.default_rng(64).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,7 +108,7 @@ def find_contained_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
     each sent to all tasks in turn, so its size is not limited by memory; the
     documents are read once per block and never shuffled.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     filled = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     blocks = 1 + (filled.select(F.sum(F.length("text"))).first()[0] or 0) // _BLOCK_CHARACTERS
     results = []

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.storage import staged
+from zoneflow.llm.storage import in_small_batches, staged
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -188,7 +188,7 @@ def _found(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], ["doc_id", "strict", "loose"])
 
     item = "array<struct<kind:string,start:bigint,end:bigint,votes:string>>"
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id bigint, strict {item}, loose {item}")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(find, f"doc_id bigint, strict {item}, loose {item}")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from zoneflow.llm.storage import in_small_batches
 from zoneflow.llm.words import mix, word_hashes
 
 BUCKETS = 1 << 17
@@ -78,7 +79,7 @@ def _counted(docs: DataFrame) -> DataFrame:
                     }
                 )
 
-    return docs.select("text", F.col("label").cast("int")).mapInArrow(count, "label int, buckets binary, counts binary")
+    return in_small_batches(docs).select("text", F.col("label").cast("int")).mapInArrow(count, "label int, buckets binary, counts binary")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:
@@ -136,7 +137,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, keep: bool = False) ->
     ``docs`` must then have no ``score`` of its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs if keep else docs.select("doc_id", "text")
+    rows = in_small_batches(docs if keep else docs.select("doc_id", "text"))
     kept = [field for field in rows.schema if keep or field.name == "doc_id"]
 
     def score(batches):

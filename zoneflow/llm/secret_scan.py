@@ -105,12 +105,12 @@ def training_strings(docs: DataFrame, scanned: DataFrame, most: int = 20_000) ->
     """Labelled strings from the corpus itself, up to ``most`` of each kind, chosen by a hash.
 
     Values that the patterns found are the random strings, with Base64 digests
-    of some document ids beside them, as most secrets found by form are
+    of counted numbers beside them, as most secrets found by form are
     hexadecimal. Words of at least eight characters in up to ``most // 20``
     documents are the ordinary ones.
     """
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(most // 20)
-    digests = ids.select(F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 256))).alias("value"))
+    digests = docs.sparkSession.range(most // 4).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("value"))
     secrets = scanned.select(F.explode("by_form.value").alias("value")).unionByName(digests)
     some = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     words = some.select(F.explode(F.regexp_extract_all("text", F.lit(_IDENTIFIER), F.lit(0))).alias("value"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.components import components
-from zoneflow.llm.storage import rows_with_ids, staged
+from zoneflow.llm.storage import in_small_batches, rows_with_ids, staged
 from zoneflow.llm.words import mix, shingle_set
 
 _PART = 1 << 16
@@ -162,6 +162,7 @@ def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     gives one row; rows without a ``doc_id`` come back with their group.
     Returns ``doc_id``, ``n_shingles`` and ``component_id``.
     """
+    docs = in_small_batches(docs)
     described = staged(_prefixes(docs, size, percent), "prefixes")
     filled = described.where("n_shingles > 0")
     classes = staged(filled.groupBy("key", "other_key").agg(F.min("doc_id").alias("node")), "classes")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zoneflow.settings import checkpoint_root, run_folder
 
 BROADCAST_ROWS = 2_000_000
+_TEXTS_PER_BATCH = 1000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,3 +44,14 @@ def rows_with_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """
     few = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return df.join(F.broadcast(ids) if few else ids, column, "left_semi")
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same frame, after limiting how many rows Python gets at a time in this session.
+
+    Rows that carry whole texts are large; Spark's usual 10,000 at a time take
+    memory from every running task, in the executor and in Python.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs.sparkSession.conf.set(key, min(_TEXTS_PER_BATCH, int(docs.sparkSession.conf.get(key))))
+    return docs

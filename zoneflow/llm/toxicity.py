@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.quality import labelled_sample
+from zoneflow.llm.storage import in_small_batches
 from zoneflow.llm.words import mix
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -192,7 +193,7 @@ def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
                 ["doc_id", "toxic", "grade", "severity"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, toxic boolean, grade int, severity double")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(score, "doc_id bigint, toxic boolean, grade int, severity double")
 
 
 def document_severity(spark, tables_dir: str) -> DataFrame:
