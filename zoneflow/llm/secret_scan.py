@@ -76,20 +76,21 @@ def train_markov_ratio(strings: DataFrame) -> list[float]:
     ``strings`` has ``value`` and ``secret`` (true for random strings, false for
     ordinary identifiers). Every row counts, except for null and one-letter
     strings. Only the counts of character pairs, a few thousand numbers, reach
-    the driver. With examples of one kind only, every ratio is zero.
+    the driver. A pair's probability leans on how usual its second character is
+    where the first one is rare. With examples of one kind only, every ratio is
+    zero.
     """
     pairs = strings.where("length(value) > 1").select("secret", F.explode(F.expr(_pairs("value"))).alias("pair"))
     counts = {(row["secret"], row["pair"]): row["count"] for row in pairs.groupBy("secret", "pair").count().collect()}
     if len({secret for secret, _ in counts}) < 2:
         return [0.0] * _STATES**2
-    ratios = []
-    for first in range(0, _STATES**2, _STATES):
-        row = range(first, first + _STATES)
-        totals = {kind: sum(counts.get((kind, pair), 0) for pair in row) + 0.5 * _STATES for kind in (True, False)}
-        for pair in row:
-            random, plain = ((counts.get((kind, pair), 0) + 0.5) / totals[kind] for kind in (True, False))
-            ratios.append(round(math.log(random / plain), 4))
-    return ratios
+    logs = {}
+    for kind in (True, False):
+        table = [[counts.get((kind, first * _STATES + second), 0) for second in range(_STATES)] for first in range(_STATES)]
+        seen = [sum(column) + 0.1 for column in zip(*table, strict=True)]
+        usual = [n / sum(seen) for n in seen]
+        logs[kind] = [math.log((n + 5 * u) / (sum(row) + 5)) for row in table for n, u in zip(row, usual, strict=True)]
+    return [round(random - plain, 4) for random, plain in zip(logs[True], logs[False], strict=True)]
 
 
 def _random_tokens(ratios: list[float], least: float) -> Column:
@@ -107,14 +108,15 @@ def training_strings(docs: DataFrame, scanned: DataFrame, most: int = 20_000) ->
     Values that the patterns found are the random strings, with Base64 digests
     of counted numbers beside them, as most secrets found by form are
     hexadecimal. Words of at least eight characters in up to ``most // 20``
-    documents are the ordinary ones.
+    documents are the ordinary ones, but for those with a letter after a digit,
+    among which the secrets still to be found would be.
     """
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(most // 20)
     digests = docs.sparkSession.range(most // 4).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("value"))
     secrets = scanned.select(F.explode("by_form.value").alias("value")).unionByName(digests)
     some = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     words = some.select(F.explode(F.regexp_extract_all("text", F.lit(_IDENTIFIER), F.lit(0))).alias("value"))
-    words = words.where(~F.col("value").rlike(f"{_HEX}|{_ACCESS}"))
+    words = words.where(~F.col("value").rlike("[0-9][A-Za-z]"))
     chosen = [frame.orderBy(F.xxhash64("value"), "value").limit(most) for frame in (secrets, words)]
     return chosen[0].withColumn("secret", F.lit(True)).unionByName(chosen[1].withColumn("secret", F.lit(False)))
 
