@@ -11,9 +11,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow.operators.audit import event_time, utc_day
+
 log = logging.getLogger(__name__)
 
 
@@ -50,6 +52,18 @@ def rows_by_region(curated: DataFrame, region: str = "region", value: str = "sal
     )
 
 
+def daily_sales(curated: DataFrame) -> DataFrame:
+    """Sales per region and UTC event day, with the sum over that day and the six before it.
+
+    Rows whose ``ts`` is no ISO time share the null day, which has no week. The
+    window runs over one row per region and day, however many sales there are.
+    """
+    days = total_sales(curated.withColumn("event_day", utc_day(event_time(F.col("ts")))), ("region", "event_day"))
+    week = Window.partitionBy("region").orderBy(F.unix_date("event_day")).rangeBetween(-6, 0)
+    week_sales = F.when(F.col("event_day").isNotNull(), F.sum("total_sales").over(week))
+    return days.withColumn("week_sales", week_sales.cast("decimal(22,2)"))
+
+
 def duplicate_ids(curated: DataFrame, id_col: str = "id") -> DataFrame:
     """IDs on more than one row, with their row count and distinct full rows.
 

@@ -156,6 +156,18 @@ def explode_envelope(batches: DataFrame, records_col: str = "records", batch_col
     )
 
 
+def record_results(batches: DataFrame) -> DataFrame:
+    """Every record of the delivery batches with its result, and why it was dropped or failed.
+
+    ``message`` is null for ``Ok`` records only.
+    """
+    elements = batches.select("batch_id", "invocation_id", F.posexplode("records").alias("pos", "_r"))
+    elements = elements.select("batch_id", "pos", "invocation_id", F.col("_r.recordId").alias("record_id"), F.col("_r.data").alias("data"))
+    results = normalize_records(elements, keep=("batch_id", "pos", "invocation_id"), with_error=True)
+    message = F.when(F.col("result") == P.DROPPED, F.lit("payload is blank")).otherwise(F.col("error"))
+    return results.select("batch_id", "pos", "invocation_id", "record_id", "result", message.alias("message"))
+
+
 def envelope_transform(batches: DataFrame, records_col: str = "records", batch_col: str = "batch_id") -> DataFrame:
     """Run the transformer on each delivery batch, in place.
 

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.payload import sales_decimal
 from zoneflow.layout import Layout
-from zoneflow.operators.aggregate import compute_aggregations
+from zoneflow.operators.aggregate import compute_aggregations, daily_sales
+from zoneflow.operators.audit import failures_by_arrival_day
+from zoneflow.operators.records import record_results
 from zoneflow.operators.standardize import source_amount, standardize_sales
 from zoneflow.plans import serving
 from zoneflow.sources.curated import PARTITION, read_curated, read_or_none, write_curated, write_summary
@@ -121,6 +123,35 @@ def curated_to_summary(
     return JobResult(job_name, True, {})
 
 
+def daily_summary(spark: SparkSession, curated: DataFrame, path: str, database: str, table: str = "sales_by_day") -> JobResult:
+    """Replace the summary per region and event day at ``path`` and register it as ``database.table``.
+
+    Empty input leaves the earlier summary in place.
+    """
+    if curated.isEmpty():
+        return JobResult("daily_summary", False, {})
+    write_summary(daily_sales(curated), path)
+    serving.register_parquet_table(spark, database, table, path)
+    return JobResult("daily_summary", True, {})
+
+
+def log_rejected(batches: DataFrame, path: str) -> JobResult:
+    """Append every dropped or failed record of the batches to the log at ``path``; counts all records."""
+    obs = Observation("log_rejected_metrics")
+    results = record_results(batches).observe(obs, F.count(F.lit(1)).alias("processed"))
+    results.where("result != 'Ok'").write.mode("append").parquet(path)
+    log.info("log_rejected: %s", obs.get)
+    return JobResult("log_rejected", True, obs.get)
+
+
+def quarantine_backlog(spark: SparkSession, path: str) -> DataFrame:
+    """Failed records per UTC arrival day in the quarantine at ``path``; no rows if there is none."""
+    rows = read_or_none(lambda: spark.read.parquet(path))
+    if rows is None:
+        rows = spark.createDataFrame([], "record_id string, arrival_ts timestamp")
+    return failures_by_arrival_day(rows)
+
+
 def curate_hours(
     spark: SparkSession,
     raw_root: str,
