@@ -6,6 +6,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
+from zoneflow.llm import context_tree
 from zoneflow.llm.bpe import decode_ids, encode_texts
 from zoneflow.llm.context_tree import language_model_scores, train_context_tree
 from zoneflow.llm.quality import quality_scores, train_quality
@@ -54,6 +55,16 @@ def test_context_tree_is_a_distribution_that_learns(documents):
     assert rows[2]["held_out"] and rows[2]["n_tokens"] == 31
 
 
+def test_rare_contexts_predict_in_a_large_corpus(documents, monkeypatch):
+    docs = documents([*sentences(3000), *["qzxvkjwpqy"] * 5])
+    tree = train_context_tree(docs)
+    assert tree.score("qzxvkjwpqy") > -8
+    for most in (1 << 20, 500, 0):
+        monkeypatch.setattr(context_tree, "_FREQUENT_CONTEXTS", most)
+        rows = {r["doc_id"]: r["score"] for r in language_model_scores(docs, "false").collect()}
+        assert np.allclose([rows[1], rows[3001]], [tree.score(next(sentences(3000))), tree.score("qzxvkjwpqy")])
+
+
 def test_tokens_equal_the_library(documents):
     texts = ["Don't stop: it's 2024!", "É é İ ΣΑΣ 日本 🎉 x<|endoftext|>y", "a" * 500, "one two\x1cthree", None, ""]
     library = Tokenizer.from_file(VOCABULARY)
