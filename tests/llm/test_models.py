@@ -65,6 +65,12 @@ def test_rare_contexts_predict_in_a_large_corpus(documents, monkeypatch):
         assert np.allclose([rows[1], rows[3001]], [tree.score(next(sentences(3000))), tree.score("qzxvkjwpqy")])
 
 
+def test_contexts_hold_the_bytes_of_all_scripts(documents):
+    letters = "".join(map(chr, [*range(0x390, 0x3CF), *range(0x410, 0x450), *range(0x4E00, 0x4E80)]))
+    tree = train_context_tree(documents([*[letters] * 20, *["été à la forêt"] * 200]))
+    assert tree.score("été à la forêt") > -3
+
+
 def test_tokens_equal_the_library(documents):
     texts = ["Don't stop: it's 2024!", "É é İ ΣΑΣ 日本 🎉 x<|endoftext|>y", "a" * 500, "one two\x1cthree", None, ""]
     library = Tokenizer.from_file(VOCABULARY)
