@@ -68,3 +68,15 @@ def test_items_inside_long_documents(spark, documents):
     assert got == {(1, 9): 1.0, (2, 9): round(31 / 36, 3)}
     kept = without_contained_items(docs, benchmark)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {3, 4, 5}
+
+
+def test_no_short_item_is_missed(spark, documents):
+    rng = random.Random(8)
+    items = [[f"q{rng.randrange(10**6)}" for _ in range(5 + k % 10)] for k in range(400)]
+    noise = [[f"n{rng.randrange(10**6)}" for _ in range(40)] for _ in items]
+    texts = [" ".join([*around[:9], *item, *around[9:]]) for item, around in zip(items, noise, strict=True)]
+    texts += [" ".join([*around, *item[:-1]]) for item, around in zip(items, noise, strict=True)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items, 1)], "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in find_contained_items(documents(texts), benchmark).collect()}
+    cut = {(400 + k, k) for k, item in enumerate(items, 1) if 100 * (len(item) - 5) >= 80 * (len(item) - 4)}
+    assert cut and got == {(k, k) for k in range(1, 401)} | cut

@@ -1,8 +1,11 @@
 """Benchmark items that occur inside longer documents.
 
-Size-partitioned MinHash containment search. Benchmark items are grouped by
-their number of word shingles, each group up to twice the size of the one
-before. For each group, a document is read as overlapping windows of twice the
+Size-partitioned containment search. Items of up to 16 word shingles are looked
+up by shingles of their own: an item needs a certain share of its shingles, so
+one of its few rarest must occur in the document, and none is missed.
+
+Longer items are found by MinHash. They are grouped by their number of
+shingles, each group up to twice the size of the one before. For each group, a document is read as overlapping windows of twice the
 group's largest size, so an item that occurs in one place lies in one window
 whole, and the Jaccard similarity of the two has a known lower bound. With 64
 hash functions, an item and its window then share a MinHash value but for one
@@ -30,7 +33,10 @@ _PREFILTER_BITS = 20
 
 @dataclass
 class SizeGroup:
-    """Signatures of all items with up to ``size`` shingles: sorted values and whose they are."""
+    """Signatures of all items with up to ``size`` shingles: sorted values and whose they are.
+
+    The values are shingles in the group of the smallest items, and MinHash values in the others.
+    """
 
     size: int
     values: np.ndarray
@@ -45,17 +51,33 @@ class SizeGroup:
         return {int(owner) for a, b in zip(first, last, strict=True) for owner in self.owners[a:b]}
 
 
-def _size_groups(items: list[np.ndarray]) -> list[SizeGroup]:
+def _size_group(size: int, members: list[int], signatures: list[np.ndarray]) -> SizeGroup:
+    values = np.concatenate(signatures)
+    order = np.argsort(values, kind="stable")
+    present = np.zeros(1 << _PREFILTER_BITS, bool)
+    present[values >> np.uint64(64 - _PREFILTER_BITS)] = True
+    return SizeGroup(size, values[order], np.repeat(members, [len(s) for s in signatures])[order], present)
+
+
+def _rarest(items: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Of each item, so many of the shingles that fewest items have that a document with ``percent`` hundredths of all has one."""
+    distinct, counts = np.unique(np.concatenate(items), return_counts=True)
+    found = []
+    for item in items:
+        order = np.argsort(counts[np.searchsorted(distinct, item)], kind="stable")
+        found.append(item[order[: len(item) - max(1, -(-percent * len(item) // 100)) + 1]])
+    return found
+
+
+def _size_groups(items: list[np.ndarray], percent: int) -> list[SizeGroup]:
     groups: dict[int, list[int]] = {}
     for at, item in enumerate(items):
         groups.setdefault(max(_SMALLEST, 1 << (len(item) - 1).bit_length()), []).append(at)
     found = []
     for size, members in sorted(groups.items()):
-        values = np.concatenate([(items[at][:, None] * _HASHES).min(0) for at in members])
-        order = np.argsort(values, kind="stable")
-        present = np.zeros(1 << _PREFILTER_BITS, bool)
-        present[values >> np.uint64(64 - _PREFILTER_BITS)] = True
-        found.append(SizeGroup(size, values[order], np.repeat(members, len(_HASHES))[order], present))
+        own = [items[at] for at in members]
+        signatures = _rarest(own, percent) if size == _SMALLEST else [(item[:, None] * _HASHES).min(0) for item in own]
+        found.append(_size_group(size, members, signatures))
     return found
 
 
@@ -83,8 +105,13 @@ def _matches(text: str | None, items: list[np.ndarray], groups: list[SizeGroup],
     tokens = shingles(word_hashes(text), words)
     if not len(tokens):
         return
-    minima, size, found = _block_minima(tokens), _SMALLEST, set()
+    minima, size, found = None, _SMALLEST, set()
     for group in groups:
+        if group.size == _SMALLEST:
+            found |= group.candidates(tokens)
+            continue
+        if minima is None:
+            minima = _block_minima(tokens)
         while size < group.size:
             minima, size = _halved(minima), 2 * size
         found |= group.candidates(_paired(minima))
@@ -117,7 +144,7 @@ def find_contained_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
         hashed = [(row["item_id"], word_hashes(row["text"])) for row in rows]
         hashed = [(item_id, np.unique(shingles(h, words))) for item_id, h in hashed if len(h) >= words]
         items = [item for _, item in hashed]
-        shared = spark.sparkContext.broadcast(([item_id for item_id, _ in hashed], items, _size_groups(items)))
+        shared = spark.sparkContext.broadcast(([item_id for item_id, _ in hashed], items, _size_groups(items, percent)))
 
         def search(batches, shared=shared):
             ids, items, groups = shared.value
