@@ -18,7 +18,7 @@ from zoneflow.llm.decontamination import without_contained_items
 from zoneflow.llm.quality import quality_scores, train_quality
 from zoneflow.llm.secret_scan import redact_secrets
 from zoneflow.llm.similarity import similarity_groups
-from zoneflow.llm.storage import staged
+from zoneflow.llm.storage import rows_with_ids, staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,10 +28,21 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    groups = staged(similarity_groups(docs, size=5, percent=80), "similar")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Of a group without ids, any one stays, and of rows with the same id and text
+    only one. Different texts with the same id are different documents.
+    """
+    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = similarity_groups(rows.select(F.col("row").alias("doc_id"), "text"), size=5, percent=80)
+    groups = groups.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    members = staged(groups.join(rows.select("row", "doc_id").distinct(), "row"), "similar")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    kept = staged(members.groupBy("component_id").agg(first).select("first.row"), "kept")
+    repeated = members.where("n > 1").select("row")
+    copies = members.select("row").join(kept, "row", "left_anti").union(repeated)
+    once = rows_with_ids(rows, staged(repeated.join(kept, "row", "left_semi"), "repeated"), "row").dropDuplicates(["row"])
+    return rows.join(copies, "row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

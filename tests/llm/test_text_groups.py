@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import distinct_documents
 from zoneflow.llm.components import components
 from zoneflow.llm.decontamination import find_contained_items, without_contained_items
 from zoneflow.llm.similarity import similarity_groups
@@ -80,3 +81,11 @@ def test_no_short_item_is_missed(spark, documents):
     got = {(r["doc_id"], r["item_id"]) for r in find_contained_items(documents(texts), benchmark).collect()}
     cut = {(400 + k, k) for k, item in enumerate(items, 1) if 100 * (len(item) - 5) >= 80 * (len(item) - 4)}
     assert cut and got == {(k, k) for k in range(1, 401)} | cut
+
+
+def test_one_document_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{letter}{k}" for k in range(40)) for letter in "abc")
+    rows = [(1, one), (1, one), (2, one + " more"), (None, one), (None, two), (None, two), (7, three), (7, "another text with the same id"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted(map(tuple, distinct_documents(spark, docs, "").collect()), key=str)
+    assert got == sorted([(1, one), (None, two), (7, three), (7, "another text with the same id"), (8, None)], key=str)
