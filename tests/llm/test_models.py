@@ -92,6 +92,14 @@ def test_archives_store_a_large_payload_once(spark, tmp_path):
     assert rows[1]["payload_digest"] == rows[9]["payload_digest"] and rows[5]["payload_bytes"] == 0
 
 
+def test_archives_keep_all_payloads_of_a_repeated_page_id(spark, tmp_path):
+    shared, own = "shared " * 300, "own " * 300
+    pages = [(1, "u", shared), (1, "u", own), (2, "u", shared)]
+    write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), str(tmp_path / "archive"))
+    rows = read_archives(spark, str(tmp_path / "archive")).collect()
+    assert sorted((r["page_id"], r["refers_to"] or 0, bytes(r["payload"] or b"").decode()) for r in rows) == [(1, 0, own), (1, 2, ""), (2, 0, shared)]
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = {k: rng.normal(size=8).round(1).tolist() for k in range(300)}

@@ -36,14 +36,15 @@ def resolve_revisits(headers: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
     ``headers`` has ``page_id``, ``digest`` and ``bytes``. Of records with the
     same digest and at least ``least_bytes`` bytes, the one with the largest
-    ``page_id`` keeps the payload. Returns ``page_id`` and ``refers_to`` of all
-    others, once each. A very common payload is spread over several join keys.
+    ``page_id`` keeps the payload. Returns ``page_id``, ``digest`` and
+    ``refers_to`` of all others, once each; a ``page_id`` may have several
+    payloads. A very common payload is spread over several join keys.
     """
     large = headers.where((F.col("bytes") >= least_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest").distinct()
     kept = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     kept = kept.select("digest", "refers_to", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
     salted = large.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(_SALTS)).cast("int"))
-    return salted.join(kept, ["digest", "salt"]).where("page_id != refers_to").select("page_id", "refers_to")
+    return salted.join(kept, ["digest", "salt"]).where("page_id != refers_to").select("page_id", "digest", "refers_to")
 
 
 def _line(name: str, value: Column) -> Column:
@@ -88,8 +89,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     total = described.select(F.sum("bytes")).first()[0] or 0
     revisits = resolve_revisits(described.drop("html", "url"))
     files = max(1 + total // _ARCHIVE_BYTES, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread, revisits = (rows.repartition(files, "page_id") for rows in (described, revisits))
-    records = spread.join(revisits.hint("merge"), "page_id", "left").select(_record(date).alias("value"))
+    spread, revisits = (rows.repartition(files, "page_id", "digest") for rows in (described, revisits))
+    records = spread.join(revisits.hint("merge"), ["page_id", "digest"], "left").select(_record(date).alias("value"))
     records.write.option("lineSep", _END.decode()).option("compression", "gzip").text(path)
 
 
