@@ -106,7 +106,7 @@ def test_catalog_named_query_views_and_results(spark, zone):
     assert spark.table(view).columns == ["id", "region", "sales"]
     restricted = serving.create_restricted_view(spark, db)
     assert "customer_name" not in spark.table(restricted).columns
-    folder = serving.save_results(serving.run_named(spark, "AggregateSalesByRegion", db), zone.results)
+    folder = serving.save_results(serving.run_named(spark, "AggregateSalesByRegion", db), zone)
     assert folder.startswith(zone.results) and totals(spark.read.parquet(folder)) == named
     # the view is live: an append shows after a refresh of the table
     jobs.raw_to_curated(spark, zone.raw, zone.curated, "curate")

@@ -32,9 +32,16 @@ _BASE64_FOREIGN = r"[^A-Za-z0-9+/=]"
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The byte sequences of one UTF-8 character, each byte read as a Latin-1 character.
+_UTF8_CHARACTER = (
+    r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}"
+)
+
 # Settings the parse relies on; see ``zoneflow.settings.require_json_settings``.
 PAYLOAD_SCHEMA = "map<string,variant>"
-_WRAPPED_SCHEMA = f"array<{PAYLOAD_SCHEMA}>"
+# The same object with every value as text, which keeps how numbers are written.
+TEXT_SCHEMA = "map<string,string>"
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -95,9 +102,9 @@ def wrap_for_parse(payload: Column, digest: Column) -> Column:
     return F.concat(F.lit("["), payload, F.lit(',{"h":"'), digest, F.lit('"}]'))
 
 
-def parse_wrapped(wrapped: Column) -> Column:
+def parse_wrapped(wrapped: Column, schema: str = PAYLOAD_SCHEMA) -> Column:
     """Strict parse of a wrapped payload into an array: the payload's object, then its digest."""
-    return F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT_JSON)
+    return F.from_json(wrapped, f"array<{schema}>", _STRICT_JSON)
 
 
 def object_from(parsed: Column, digest: Column) -> Column:
@@ -125,7 +132,7 @@ def parse_object(payload: Column | str) -> Column:
     return object_from(parse_wrapped(wrap_for_parse(payload, digest)), digest)
 
 
-def with_object(df: DataFrame, text: Column, name: str = "_object") -> DataFrame:
+def with_object(df: DataFrame, text: Column, name: str = "_object", schema: str = PAYLOAD_SCHEMA) -> DataFrame:
     """Add the strictly parsed object of ``text`` as column ``name``, parsing each row once.
 
     Digest, parse and check are separate projections: each intermediate is
@@ -133,7 +140,7 @@ def with_object(df: DataFrame, text: Column, name: str = "_object") -> DataFrame
     instead of inlining (and re-evaluating) them.
     """
     staged = df.withColumn("_obj_digest", F.md5(text)).withColumn(
-        "_obj_parsed", parse_wrapped(wrap_for_parse(text, F.col("_obj_digest")))
+        "_obj_parsed", parse_wrapped(wrap_for_parse(text, F.col("_obj_digest")), schema)
     )
     return staged.withColumn(name, object_from(F.col("_obj_parsed"), F.col("_obj_digest"))).drop(
         "_obj_digest", "_obj_parsed"
@@ -150,6 +157,11 @@ def keep_present(df: DataFrame, value: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.filter(F.array(value), lambda v: v.isNotNull())).alias(name))
 
 
+def fixed(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``value`` as column ``name`` so that later filters on it don't compute it again."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def dedupe_last(entries: Column, key=lambda e: e["key"]) -> Column:
     """Keep, for each key, only the last entry of an array of key/value structs.
 
@@ -215,6 +227,32 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def written_value(value: Column, line: Column) -> Column:
+    """A value parsed as text, with a large number as the line has it.
+
+    Spark spells numbers of eight and more digits before the point with an
+    exponent. Where the line does not contain that spelling, the plain one is
+    returned instead.
+    """
+    plain = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+    respelled = value.rlike(r"^-?[0-9]\.[0-9]+E[0-9]+$") & ~line.contains(value)
+    return F.when(respelled, F.coalesce(plain, value)).otherwise(value)
+
+
+def recovered_text(data: Column) -> Column:
+    """The text that is left of damaged base64 data once its invalid parts are removed.
+
+    Characters outside the alphabet go and padding is renewed; of the decoded
+    bytes, those that are part of no UTF-8 character go; then white space and
+    byte-order marks at both ends. Null where the data can't be decoded.
+    """
+    body = F.regexp_replace(data, "[^A-Za-z0-9+/]", "")
+    padded = F.concat(body, F.repeat(F.lit("="), F.pmod(-F.length(body), F.lit(4)).cast("int")))
+    raw = F.when(F.length(body) % 4 != 1, F.try_to_binary(padded, F.lit("base64")))
+    sound = F.regexp_replace(F.decode(raw, "ISO-8859-1"), f"(?s)({_UTF8_CHARACTER})|.", "$1")
+    return F.btrim(F.encode(sound, "ISO-8859-1").cast("string"), F.lit(UNICODE_WHITESPACE + "\ufeff"))
+
+
 def classify(payload: Column, obj: Column) -> Column:
     """Transformer status from a decoded payload and its parsed object."""
     return (

@@ -32,6 +32,10 @@ class Layout:
     def quarantine(self) -> str:
         return self._p("quarantine")
 
+    @property
+    def rejected(self) -> str:
+        return self._p("rejected")
+
     @property
     def curated(self) -> str:
         return self._p("curated", "sales")

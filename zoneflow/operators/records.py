@@ -14,29 +14,25 @@ never needs to be exploded and regrouped.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions import payload as P
 from zoneflow.settings import require_json_settings
 
-log = logging.getLogger(__name__)
-
 RECORD_STRUCT = "struct<recordId:string,result:string,data:string>"
 
 
-def _with_parse(df: DataFrame, data_col: str) -> DataFrame:
+def _with_parse(df: DataFrame, data_col: str, schema: str = P.PAYLOAD_SCHEMA) -> DataFrame:
     """Add the decoded payload and the parsed object as helper columns, each computed once."""
     require_json_settings(df.sparkSession)
     decoded = df.withColumn("_payload", P.decode_payload(F.col(data_col)))
-    return P.with_object(decoded, F.when(F.col("_payload") != "", F.col("_payload")), "_object")
+    return P.with_object(decoded, F.when(F.col("_payload") != "", F.col("_payload")), "_object", schema)
 
 
-def _objects_only(df: DataFrame, data_col: str) -> DataFrame:
+def objects_only(df: DataFrame, data_col: str = "data", schema: str = P.PAYLOAD_SCHEMA) -> DataFrame:
     """Rows whose payload is a JSON object, with ``_object``; nothing is parsed twice."""
-    parsed = _with_parse(df, data_col).withColumnRenamed("_object", "_candidate")
+    parsed = _with_parse(df, data_col, schema).withColumnRenamed("_object", "_candidate")
     return P.keep_present(parsed, F.col("_candidate"), "_object").drop("_candidate")
 
 
@@ -65,13 +61,13 @@ def parse_json_objects(df: DataFrame, data_col: str = "data", keep: tuple[str, .
 
 def lowercase_json_keys(df: DataFrame, data_col: str = "data", keep: tuple[str, ...] = ("record_id", "arrival_ts")) -> DataFrame:
     """For payloads that are JSON objects: the object with lower-cased top-level keys."""
-    parsed = _objects_only(df, data_col)
+    parsed = objects_only(df, data_col)
     return parsed.select(*keep, P.object_json(P.lowercase_entries(F.col("_object"))).alias("normalized"))
 
 
 def encode_ndjson(df: DataFrame, data_col: str = "data", keep: tuple[str, ...] = ("record_id", "arrival_ts")) -> DataFrame:
     """For payloads that are JSON objects: the normalized JSON line, base64-encoded."""
-    parsed = _objects_only(df, data_col)
+    parsed = objects_only(df, data_col)
     line = P.object_json(P.lowercase_entries(F.col("_object")))
     return parsed.select(*keep, P.encode_ndjson(line).alias("data"))
 
@@ -84,29 +80,9 @@ def ok_fields(
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """For records the transformer marks ``Ok``: chosen keys of the lower-cased object, as text."""
-    parsed = _objects_only(df.where(F.col(id_col).isNotNull()), data_col)
-    m = P.lowercase_keys(F.col("_object"))
-    return parsed.select(*keep, *[P.value_text(F.try_element_at(m, F.lit(k))).alias(k) for k in keys])
-
-
-def transform_record(record_id: Column, data: Column) -> tuple[Column, Column, Column]:
-    """(result, data, error) for one record, as expressions.
-
-    Usable on top-level columns and inside higher-order lambdas alike. A
-    missing record ID or missing data fails only that record.
-    """
-    payload = P.decode_payload(data)
-    obj = F.when(payload != "", P.parse_object(payload))
-    status = P.classify(payload, obj)
-    result = F.when(record_id.isNull(), F.lit(P.FAILED)).otherwise(status)
-    encoded = P.encode_ndjson(P.object_json(P.lowercase_entries(obj)))
-    out_data = F.when(result == P.OK, encoded).otherwise(data)
-    error = (
-        F.when(record_id.isNull(), F.lit("record ID is missing"))
-        .when(result != P.FAILED, F.lit(None).cast("string"))
-        .otherwise(F.coalesce(P.decode_failure(data), F.lit("payload is not exactly one JSON object")))
-    )
-    return result, out_data, error
+    parsed = objects_only(df.where(F.col(id_col).isNotNull()), data_col, P.TEXT_SCHEMA)
+    lowered = P.with_lowercase_keys(parsed, F.col("_object"), "_m")
+    return lowered.select(*keep, *[P.written_value(F.try_element_at("_m", F.lit(k)), F.col("_payload")).alias(k) for k in keys])
 
 
 def normalize_records(
@@ -168,6 +144,13 @@ def record_results(batches: DataFrame) -> DataFrame:
     return results.select("batch_id", "pos", "invocation_id", "record_id", "result", message.alias("message"))
 
 
+def rejected_records(normalized: DataFrame) -> DataFrame:
+    """Dropped and failed records of a normalized frame by ID, with the reason; needs its ``error``."""
+    keep = [c for c in ("record_id", "arrival_ts", "source_id") if c in normalized.columns]
+    message = F.when(F.col("result") == P.DROPPED, F.lit("payload is blank")).otherwise(F.coalesce("error", F.lit("failed")))
+    return normalized.where(F.col("result") != P.OK).select(*keep, "result", message.alias("message"))
+
+
 def envelope_transform(batches: DataFrame, records_col: str = "records", batch_col: str = "batch_id") -> DataFrame:
     """Run the transformer on each delivery batch, in place.
 
@@ -246,10 +229,3 @@ def status_counts(normalized: DataFrame) -> DataFrame:
     agg = normalized.agg(*[F.count_if(F.col("result") == s).alias(f"n{i}") for i, s in enumerate(P.STATUSES)])
     stack = ", ".join(f"'{s}', n{i}" for i, s in enumerate(P.STATUSES))
     return agg.selectExpr(f"stack({len(P.STATUSES)}, {stack}) AS (result, records)")
-
-
-def log_counts(counts: DataFrame) -> dict[str, int]:
-    """Log the number of records processed and per status (collects three rows)."""
-    totals = {r["result"]: int(r["records"]) for r in counts.collect()}
-    log.info("processed %d records: %s", sum(totals.values()), totals)
-    return totals

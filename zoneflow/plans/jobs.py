@@ -30,6 +30,7 @@ from zoneflow.operators.records import record_results
 from zoneflow.operators.standardize import source_amount, standardize_sales
 from zoneflow.plans import serving
 from zoneflow.sources.curated import PARTITION, read_curated, read_or_none, write_curated, write_summary
+from zoneflow.sources.files import written_by_stream_sink
 from zoneflow.sources.raw import CURATED_KEYS, HOUR_PATTERNS, curated_keys, hour_directories, normalized_rows, read_raw_lines
 from zoneflow.streaming import ingest as streams
 
@@ -72,7 +73,7 @@ def raw_to_curated(
     the repeatable form. Rows whose amount was neither zero nor used are
     counted while writing, since zeroing them hides lost money.
     """
-    if _owned_by_stream(spark, curated_path):
+    if written_by_stream_sink(spark, curated_path):
         raise ValueError(f"{curated_path} is written by a streaming sink; batch appends would be invisible there")
     lines = read_or_none(lambda: read_raw_lines(spark, raw_path))
     if lines is None:
@@ -86,13 +87,16 @@ def raw_to_curated(
         raise ValueError(f"no line under {raw_path} has a '{PARTITION}'")
     rows = normalized_rows(lines, keep=(), keys=keys)
     obs = Observation(f"{job_name}_metrics")
-    curated = standardize_sales(rows.withColumn("_source", source_amount(rows)), per_row=per_row)
-    lost = F.coalesce(sales_decimal("_source") != 0, F.lit(True))
+    source = "_source"
+    while source in keys:
+        source += "_"
+    curated = standardize_sales(rows.withColumn(source, source_amount(rows)), per_row=per_row)
+    lost = F.coalesce(sales_decimal(F.col(source)) != 0, F.lit(True))
     curated = curated.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_source").isNotNull() & (F.col("sales") == 0) & lost).alias("zero_with_source"),
-    ).drop("_source")
+        F.count_if(F.col(source).isNotNull() & (F.col("sales") == 0) & lost).alias("zero_with_source"),
+    ).drop(source)
     write_curated(curated, curated_path)
     metrics = obs.get
     log.info("%s: appended %s", job_name, metrics)
@@ -104,22 +108,24 @@ def curated_to_summary(
     curated_path: str,
     summary_path: str,
     job_name: str = "curated_to_summary",
-    table: str | None = None,
+    database: str | None = None,
+    table: str = "daily_sales_summary",
 ) -> JobResult:
     """Summary: total sales by region over the whole curated table; overwrite the summary.
 
     The summary holds all-time totals. One shuffle, on region, after partial
     sums in every task. When the curated table lacks ``region`` or ``sales``
-    the detail rows are written instead, with a warning. ``table`` names a
-    registered summary table to refresh afterwards.
+    the detail rows are written instead, with a warning. The summary is then
+    registered anew as ``database.table``, if a database is given.
     """
     curated = read_or_none(lambda: read_curated(spark, curated_path))
     if curated is None:
         log.info("%s: curated table %s is missing or empty; nothing written", job_name, curated_path)
         return JobResult(job_name, False, {})
     write_summary(compute_aggregations(curated), summary_path)
-    if table is not None and spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
+    if database is not None:
+        serving.create_database(spark, database)
+        serving.register_parquet_table(spark, database, table, summary_path)
     return JobResult(job_name, True, {})
 
 
@@ -174,12 +180,6 @@ def curate_hours(
     return standardize_sales(rows, per_row=True).select("object_key", "line_no", "id", "region", "sales")
 
 
-def _owned_by_stream(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata")
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
-
-
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -224,6 +224,7 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--job-name", required=True)
     b.add_argument("--curated", required=True)
     b.add_argument("--summary", required=True)
+    b.add_argument("--database", default="curated_db", help="database that gets the summary table")
     c = sub.add_parser("pipeline")
     c.add_argument("--job-name", required=True)
     c.add_argument("--root", required=True)
@@ -233,7 +234,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "raw-to-curated":
         raw_to_curated(spark, args.raw, args.curated, args.job_name, per_row=args.per_row)
     elif args.job == "curated-to-summary":
-        curated_to_summary(spark, args.curated, args.summary, args.job_name)
+        curated_to_summary(spark, args.curated, args.summary, args.job_name, args.database)
     else:
         run_pipeline(spark, Layout(args.root)).show(truncate=False)
     return 0

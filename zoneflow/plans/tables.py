@@ -14,14 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.functions import payload as P
 from zoneflow.operators import aggregate, audit, records
+from zoneflow.operators.reconcile import schema_changes
 from zoneflow.operators.standardize import cast_sales_decimal as _cast_sales
 from zoneflow.operators.standardize import default_null_sales as _default_null
 from zoneflow.operators.standardize import source_amount
 from zoneflow.operators.standardize import standardize_sales as _standardize
-from zoneflow.settings import require_json_settings, unique_name
-from zoneflow.sources.raw import discover_schema, normalized_rows, typed_raw_rows
+from zoneflow.sources.raw import MOST_KEYS, discover_schema, normalized_rows, typed_raw_rows, value_kinds
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,11 +88,7 @@ def redelivered_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    require_json_settings(spark)
-    inbox = _inbox(spark, tables_dir)
-    payload = P.decode_payload(F.col("data"))
-    obj = F.when(payload != "", P.parse_object(payload))
-    return inbox.select("record_id", "arrival_ts", obj.alias("_object")).where(F.col("_object").isNotNull())
+    return records.objects_only(_inbox(spark, tables_dir)).select("record_id", "arrival_ts", "_object")
 
 
 def payload_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,19 +159,28 @@ def total_sales_by_landing_day_and_region(spark: SparkSession, tables_dir: str)
     return aggregate.total_sales(rows, ("landing_day", "region"), with_rows=True)
 
 
-def discover_raw_schema(spark: SparkSession, tables_dir: str, view: str | None = None) -> DataFrame:
-    """Columns and kinds of the raw zone; the zone is registered as a temporary view too.
+def discover_raw_schema(spark: SparkSession, tables_dir: str, view: str = "raw_zone") -> DataFrame:
+    """Columns and kinds of the raw zone, which is also registered as a temporary view.
 
-    The discovered column list (one row per key) is collected to name the
-    view's columns; the rows themselves stay distributed.
+    The discovered column list is collected to name the view's columns, up to
+    ``MOST_KEYS`` of them; the rows themselves stay distributed.
     """
     lines = _lines(spark, tables_dir)
     schema = discover_schema(lines)
-    columns = [(r["name"], r["type"]) for r in schema.select("name", "type").collect()]
-    typed_raw_rows(lines, sorted(columns)).createOrReplaceTempView(view or unique_name("raw_zone"))
+    columns = [(r["name"], r["type"]) for r in schema.select("name", "type").limit(MOST_KEYS + 1).collect()]
+    if len(columns) > MOST_KEYS:
+        raise ValueError(f"the raw zone has more than {MOST_KEYS} different keys; it can't be registered as a table")
+    typed_raw_rows(lines, sorted(columns)).createOrReplaceTempView(view)
     return schema
 
 
+def curated_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and types of each nightly curation run, marked where a producer added or retyped one."""
+    seconds = F.unix_seconds("landed_ts")
+    lines = load(spark, tables_dir, "raw_lines").withColumn("append_day", F.date_from_unix_date(F.floor(seconds / 86400).cast("int")))
+    return schema_changes(value_kinds(lines, keep=("append_day",)).where("type is not null"))
+
+
 # --- the curated table ---------------------------------------------------------------
 
 

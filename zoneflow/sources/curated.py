@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.sources.versions import current_folder, replace_table
+
 log = logging.getLogger(__name__)
 
 PARTITION = "region"
@@ -43,7 +45,7 @@ def read_or_none(read) -> DataFrame | None:
 
 
 def read_curated(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Curated Parquet with partition values kept as text.
+    """The current rows of the curated table, with partition values kept as text.
 
     Partition type inference is switched off only while the location is
     listed; the relation keeps the text types it was resolved with.
@@ -51,7 +53,7 @@ def read_curated(spark: SparkSession, path: str, merge_schema: bool = False) ->
     previous = spark.conf.get(_INFERENCE, "true")
     spark.conf.set(_INFERENCE, "false")
     try:
-        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(current_folder(spark, path))
     finally:
         spark.conf.set(_INFERENCE, previous)
 
@@ -65,12 +67,17 @@ def write_curated(df: DataFrame, path: str, partition: str = PARTITION) -> None:
     """
     if partition not in df.columns:
         raise ValueError(f"cannot write the curated table: no '{partition}' column (have {df.columns})")
-    (
-        df.hint("rebalance", partition)
-        .write.mode("append")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    target = current_folder(df.sparkSession, path)
+    df.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(target)
+
+
+def replace_curated(df: DataFrame, path: str, partition: str = PARTITION, rebalance: bool = True) -> str:
+    """Make ``df`` the rows of the curated table in one step; see ``versions.replace_table``.
+
+    ``df`` may read the table itself. The earlier rows stay on storage, unread.
+    """
+    rows = df.hint("rebalance", partition) if rebalance else df
+    return replace_table(df.sparkSession, path, lambda folder: rows.write.partitionBy(partition).parquet(folder))
 
 
 def write_summary(df: DataFrame, path: str) -> None:

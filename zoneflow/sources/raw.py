@@ -119,7 +119,7 @@ def scan_raw_json(spark: SparkSession, raw_root: str, schema: StructType | str |
     kinds comes back as text, which the sales rules read. Keys are inferred
     with their case. When spellings differ only in case (``Amount`` next to
     ``amount``), Spark's reader would keep one and lose the other, so the zone
-    is read through ``normalized_object`` instead and each lower-case column
+    is read through ``with_normalized_objects`` instead and each lower-case column
     gets the inferred type (text where the spellings' types differ).
     """
     key = "spark.sql.caseSensitive"
@@ -166,16 +166,9 @@ def fold_case_variants(schema: StructType) -> StructType | None:
     return StructType(fields)
 
 
-def normalized_object(line: Column) -> Column:
-    """A raw line as a lower-cased ``map<string,variant>``, null unless it is one JSON object.
-
-    A single expression, usable anywhere a column is; on frames prefer
-    ``with_normalized_objects``, which parses each line exactly once.
-    """
-    return P.lowercase_keys(P.parse_object(P.strip_unicode(line)))
-
-
-def with_normalized_objects(lines: DataFrame, line_col: str = "line", name: str = "_m") -> DataFrame:
+def with_normalized_objects(
+    lines: DataFrame, line_col: str = "line", name: str = "_m", schema: str = P.PAYLOAD_SCHEMA
+) -> DataFrame:
     """Lines that are one JSON object, with that object (keys lower-cased) as ``name``.
 
     Strip, digest, parse, check and lower-case are staged projections and the
@@ -183,7 +176,7 @@ def with_normalized_objects(lines: DataFrame, line_col: str = "line", name: str
     """
     require_json_settings(lines.sparkSession)
     stripped = lines.withColumn("_text", P.strip_unicode(F.col(line_col)))
-    parsed = P.with_object(stripped, F.col("_text"), "_candidate").drop("_text")
+    parsed = P.with_object(stripped, F.col("_text"), "_candidate", schema).drop("_text")
     objects = P.keep_present(parsed, F.col("_candidate"), "_raw_object").drop("_candidate")
     return P.with_lowercase_keys(objects, F.col("_raw_object"), name).drop("_raw_object")
 
@@ -196,12 +189,13 @@ def normalized_rows(
 ) -> DataFrame:
     """One row per line that is a JSON object, chosen keys as text, without key case.
 
-    Strings come out as their value, other values as JSON text, and a missing
-    key or JSON null as null. Blank and malformed lines give no row.
+    Strings come out as their value, numbers as written in plain form, other
+    values as JSON text, and a missing key or JSON null as null. Blank and
+    malformed lines give no row.
     """
     keep = [c for c in keep if c in lines.columns]
-    m = with_normalized_objects(lines.select(*keep, line_col), line_col)
-    return m.select(*keep, *[P.value_text(F.try_element_at("_m", F.lit(k))).alias(k) for k in keys])
+    m = with_normalized_objects(lines.select(*keep, line_col), line_col, schema=P.TEXT_SCHEMA)
+    return m.select(*keep, *[P.written_value(F.try_element_at("_m", F.lit(k)), F.col(line_col)).alias(k) for k in keys])
 
 
 def curated_keys(lines: DataFrame, line_col: str = "line") -> list[str]:
@@ -240,15 +234,15 @@ def landing_rows(normalized: DataFrame, ts_col: str = "arrival_ts") -> DataFrame
 LANDING_PARTITIONS = ("year", "month", "day", "hour")
 
 
+def write_landed(rows: DataFrame, path: str, **options: str) -> None:
+    """Append landing rows as uncompressed text, each hour in few files."""
+    placed = rows.hint("rebalance", *LANDING_PARTITIONS)
+    placed.write.mode("append").partitionBy(*LANDING_PARTITIONS).options(compression="none", **options).text(path)
+
+
 def land_raw(normalized: DataFrame, raw_root: str, ts_col: str = "arrival_ts") -> None:
     """Append ``Ok`` records as uncompressed JSON lines under year=/month=/day=/hour= of arrival (UTC)."""
-    (
-        landing_rows(normalized, ts_col)
-        .write.mode("append")
-        .partitionBy(*LANDING_PARTITIONS)
-        .option("compression", "none")
-        .text(raw_root)
-    )
+    write_landed(landing_rows(normalized, ts_col), raw_root)
 
 
 def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -262,18 +256,29 @@ def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
     return df.select("value", *[F.col(c).cast("int").alias(c) for c in LANDING_PARTITIONS])
 
 
-# Kinds of JSON values, as the schema discovery reports them.
-def _kind(value: Column) -> Column:
-    t = F.schema_of_variant(value)
-    return (
-        F.when(t == "VOID", F.lit(None).cast("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("bigint"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("double"))
-        .when(t.startswith("OBJECT"), F.lit("struct"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("string"))
+def value_kinds(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per top-level value of the lines: the ``keep`` columns, ``name`` and ``type``.
+
+    Names are lower-case keys. Types are the JSON kinds ``string``, ``boolean``,
+    ``struct`` (object), ``array``, ``bigint`` (a number written without fraction
+    or exponent) and ``double`` (any other), or null for a JSON null. Spark's
+    parsed numbers don't tell how they were written, so values are read as text too.
+    """
+    objects = with_normalized_objects(lines.select(*keep, line_col), line_col)
+    both = with_normalized_objects(objects, line_col, "_t", P.TEXT_SCHEMA)
+    values = both.select(*keep, F.col(line_col).alias("_line"), "_t", F.explode("_m").alias("name", "_value"))
+    kind = F.schema_of_variant("_value")
+    text = P.written_value(F.try_element_at("_t", F.col("name")), F.col("_line"))
+    found = (
+        F.when(kind == "VOID", F.lit(None).cast("string"))
+        .when(kind == "BOOLEAN", F.lit("boolean"))
+        .when(kind == "STRING", F.lit("string"))
+        .when(kind.startswith("OBJECT"), F.lit("struct"))
+        .when(kind.startswith("ARRAY"), F.lit("array"))
+        .when(text.rlike("^-?[0-9]+$"), F.lit("bigint"))
+        .otherwise(F.lit("double"))
     )
+    return values.select(*keep, "name", found.alias("type"))
 
 
 def discover_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -284,10 +289,7 @@ def discover_schema(lines: DataFrame, line_col: str = "line") -> DataFrame:
     values), summed partially per task; a key found on every line costs no
     more than a rare one.
     """
-    m = with_normalized_objects(lines.select(line_col), line_col)
-    entries = m.select(F.explode(F.map_entries("_m")).alias("e")).select(
-        F.col("e.key").alias("name"), _kind(F.col("e.value")).alias("kind")
-    )
+    entries = value_kinds(lines, line_col).withColumnRenamed("type", "kind")
     agg = entries.groupBy("name").agg(
         F.count(F.lit(1)).alias("present"),
         F.count("kind").alias("non_null"),

@@ -1,10 +1,11 @@
 """Structured Streaming: the pushed-record stream, ingest and incremental curation.
 
 Sources are file streams with declared schemas, so nothing is inferred per
-batch and a record with null data still flows through. Every sink is a native
-file sink (exactly-once through its ``_spark_metadata`` log) or an idempotent
-overwrite of a complete aggregate, each with its own checkpoint, so a re-run
-or a restart after a stop lands nothing twice and loses nothing.
+batch and a record with null data still flows through. Each batch is written to
+the checkpoint folder and its finished files are moved into the zone, exactly
+once; so a re-run or a restart lands nothing twice and loses nothing, and the
+zones stay plain folders that other tools may add files to. Running totals are
+idempotent overwrites of a complete aggregate.
 
 ``trigger`` defaults to every 60 seconds, the ingest buffer interval; pass
 ``{"availableNow": True}`` to consume what is there and stop.
@@ -12,17 +13,22 @@ or a restart after a stop lands nothing twice and loses nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zoneflow.layout import Layout
-from zoneflow.operators.records import normalize_records, ok_fields
+from zoneflow.operators.records import normalize_records, ok_fields, rejected_records
 from zoneflow.operators.standardize import standardize_sales
 from zoneflow.sources.curated import PARTITION, quarantine_rows
-from zoneflow.sources.raw import CURATED_KEYS, LANDING_PARTITIONS, landing_rows, normalized_object, normalized_rows
+from zoneflow.sources.files import UNREAD_FOLDER, write_once, written_by_stream_sink
+from zoneflow.sources.raw import CURATED_KEYS, curated_keys, landing_rows, normalized_rows, write_landed
+from zoneflow.sources.versions import current_folder
+
+log = logging.getLogger(__name__)
 
 INBOX_SCHEMA = "record_id string, arrival_ts timestamp, source_id string, data string"
 RAW_TEXT_SCHEMA = "value string"
@@ -58,7 +64,14 @@ def _start(writer, trigger: dict | None):
 def _transform(stream: DataFrame, transform: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
     if transform is not None:
         return transform(stream)
-    return normalize_records(stream, keep=("arrival_ts",), with_error=True)
+    keep = tuple(c for c in ("arrival_ts", "source_id") if c in stream.columns)
+    return normalize_records(stream, keep=keep, with_error=True)
+
+
+def _refuse_owned(spark: SparkSession, *paths: str) -> None:
+    for path in paths:
+        if written_by_stream_sink(spark, path):
+            raise ValueError(f"{path} belongs to a streaming file sink, whose log would hide files added here")
 
 
 def ingest(
@@ -70,27 +83,34 @@ def ingest(
     """Normalize the record stream; land ``Ok`` lines by UTC arrival hour, quarantine failures.
 
     ``transform`` maps the record stream to ``record_id, arrival_ts, result,
-    data, error`` and defaults to the record transformer. Two queries run, each
-    with its own checkpoint: uncompressed JSON lines under
-    ``year=/month=/day=/hour=`` of the raw root, and failed records with their
-    original data in the quarantine outside it. Dropped records land nowhere.
+    data, error`` and defaults to the record transformer. Every batch lands
+    uncompressed JSON lines under ``year=/month=/day=/hour=`` of the raw root, one
+    file for each hour unless Spark splits an hour that is too large for a task.
+    Failed records go to the quarantine outside the raw root with their original
+    data. Every dropped or failed record is also logged by ID with the reason,
+    and the number of records processed is reported. Each record is parsed once.
     """
-    normalized = _transform(stream, transform)
-    land = _start(
-        landing_rows(normalized)
-        .writeStream.format("text")
-        .partitionBy(*LANDING_PARTITIONS)
-        .option("compression", "none")
-        .option("checkpointLocation", layout.checkpoint("land_raw")),
-        trigger,
-    ).start(layout.raw)
-    quarantine = _start(
-        quarantine_rows(normalized)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", layout.checkpoint("quarantine")),
-        trigger,
-    ).start(layout.quarantine)
-    return [land, quarantine]
+    _refuse_owned(stream.sparkSession, layout.raw, layout.quarantine, layout.rejected)
+    state = layout.checkpoint("ingest")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            counts = {row["result"]: row["count"] for row in batch.groupBy("result").count().collect()}
+            log.info("ingest: batch %d: processed %d records: %s", batch_id, sum(counts.values()), counts)
+            outputs = (
+                ("raw", layout.raw, lambda folder: write_landed(landing_rows(batch), folder, **UNREAD_FOLDER)),
+                ("quarantine", layout.quarantine, lambda folder: quarantine_rows(batch).coalesce(1).write.parquet(folder)),
+                ("rejected", layout.rejected, lambda folder: rejected_records(batch).coalesce(1).write.parquet(folder)),
+            )
+            for name, target, write in outputs:
+                write_once(spark, f"{state}/batches/{batch_id:09d}/{name}", target, write)
+        finally:
+            batch.unpersist()
+
+    writer = _transform(stream, transform).writeStream.foreachBatch(land).option("checkpointLocation", state)
+    return [_start(writer, trigger).start()]
 
 
 def read_raw_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -107,25 +127,34 @@ def curate_incremental(
     curated_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    keys=CURATED_KEYS,
+    keys: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Curate only raw files not seen before into the curated table.
 
     Lines are normalized without key case, ``sales`` is taken row by row
-    (``sales``, else ``amount``; the streaming schema always has both) and
-    rows are appended as Parquet partitioned by region. The checkpoint
-    records every file consumed, so a re-run adds nothing and a file added
-    later, even for an old hour, adds exactly its own rows.
+    (``sales``, else ``amount``) and rows are appended as Parquet partitioned by
+    region. Columns are the sales-event keys and every further key that a batch
+    has, or just ``keys``. The checkpoint records every file consumed, so a
+    re-run adds nothing and a file added later, even for an old hour or by
+    another tool, adds exactly its own rows.
     """
+    _refuse_owned(spark, curated_path)
     lines = read_raw_stream(spark, raw_root, max_files_per_trigger)
-    rows = standardize_sales(normalized_rows(lines, keep=(), keys=keys), per_row=True)
-    return _start(
-        rows.writeStream.format("parquet")
-        .partitionBy(PARTITION)
-        .option("checkpointLocation", checkpoint),
-        trigger,
-    ).start(curated_path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        found = keys or [*CURATED_KEYS, *(key for key in curated_keys(batch) if key not in CURATED_KEYS)]
+        rows = standardize_sales(normalized_rows(batch, keep=(), keys=found), per_row=True)
+        spread = rows.hint("rebalance", PARTITION)
+        target = current_folder(batch.sparkSession, curated_path)
+        write_once(
+            batch.sparkSession,
+            f"{checkpoint}/batches/{batch_id:09d}",
+            target,
+            lambda folder: spread.write.options(**UNREAD_FOLDER).partitionBy(PARTITION).parquet(folder),
+        )
+
+    return _start(lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def _overwrite_each_batch(path: str):
@@ -186,7 +215,6 @@ __all__ = [
     "await_all",
     "curate_incremental",
     "ingest",
-    "normalized_object",
     "ok_sales_rows",
     "read_inbox",
     "read_raw_stream",
