@@ -130,22 +130,31 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 1600, width: i
     return QualityModel(vectors @ difference, float(bias[1] - bias[0]))
 
 
-def quality_scores(docs: DataFrame, model: QualityModel, keep: bool = False) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every row; null and empty texts get the model's bias.
-
-    With ``keep``, all columns of ``docs`` come back, and ``score`` after them;
-    ``docs`` must then have no ``score`` of its own.
-    """
+def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) of every row; null and empty texts get the model's bias."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = in_small_batches(docs if keep else docs.select("doc_id", "text"))
-    kept = [field for field in rows.schema if keep or field.name == "doc_id"]
 
     def score(batches):
         for batch in batches:
             scores = [shared.value.score(text.as_py()) for text in batch.column("text")]
-            yield batch.select([field.name for field in kept]).append_column("score", pa.array(scores, pa.float64()))
+            yield batch.select(["doc_id"]).append_column("score", pa.array(scores, pa.float64()))
+
+    schema = StructType([docs.schema["doc_id"], StructField("score", DoubleType())])
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(score, schema)
+
+
+def accepted_documents(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, with all columns as they were.
+
+    Only texts go to Python and only scores come back.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.score(text.as_py()) for text in texts], pa.float64())
 
-    return rows.mapInArrow(score, StructType([*kept, StructField("score", DoubleType())]))
+    return in_small_batches(docs).where(score("text") >= least)
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:

@@ -141,13 +141,21 @@ def _similar(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Data
     """The candidate pairs that pass the other orders' filters and then the exact test."""
     pairs = staged(pairs.distinct(), "pairs")
     ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
-    sets = staged(_sets(rows_with_ids(docs, ids, "doc_id"), size, percent).dropDuplicates(["node"]), "sets")
-    left = sets.select(F.col("node").alias("a"), *(F.col(c).alias(f"a_{c}") for c in sets.columns[1:]))
-    right = sets.select(F.col("node").alias("b"), *(F.col(c).alias(f"b_{c}") for c in sets.columns[1:]))
-    filters = F.arrays_overlap("a_lead_0", "b_lead_0") & F.arrays_overlap("a_lead_1", "b_lead_1")
-    common = F.when(filters, F.size(F.array_intersect("a_tokens", "b_tokens"))).otherwise(0)
+    sets = staged(_sets(rows_with_ids(docs, ids, "doc_id"), size, percent), "sets")
+    if sets.count() > ids.count():
+        sets = sets.dropDuplicates(["node"])
+
+    def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            own = sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns))
+            pairs = pairs.join(own, side)
+        return pairs
+
+    leads = with_sets(pairs, "lead_0", "lead_1")
+    pairs = leads.where(F.arrays_overlap("a_lead_0", "b_lead_0") & F.arrays_overlap("a_lead_1", "b_lead_1")).select("a", "b")
+    common = F.size(F.array_intersect("a_tokens", "b_tokens"))
     sizes = F.size("a_tokens") + F.size("b_tokens")
-    return pairs.join(left, "a").join(right, "b").where((100 + percent) * common >= percent * sizes).select("a", "b")
+    return with_sets(staged(pairs, "filtered"), "tokens").where((100 + percent) * common >= percent * sizes).select("a", "b")
 
 
 def similarity_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
