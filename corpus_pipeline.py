@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.bpe import encoding_digests
 from zoneflow.llm.decontamination import without_contained_items
-from zoneflow.llm.quality import quality_scores, train_quality
+from zoneflow.llm.quality import accepted_documents, train_quality
 from zoneflow.llm.secret_scan import redact_secrets
 from zoneflow.llm.similarity import similarity_groups
 from zoneflow.llm.storage import rows_with_ids, staged
@@ -24,7 +24,7 @@ from zoneflow.llm.storage import rows_with_ids, staged
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_scores(docs, model, keep=True).where("score >= 0.5").drop("score")
+    return accepted_documents(docs, model)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Of a group without ids, any one stays, and of rows with the same id and text
     only one. Different texts with the same id are different documents.
     """
-    rows = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    row = F.xxhash64("doc_id", "text")
+    rows = docs.select(row.alias("row"), "doc_id", "text")
     groups = similarity_groups(rows.select(F.col("row").alias("doc_id"), "text"), size=5, percent=80)
     groups = groups.groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
     members = staged(groups.join(rows.select("row", "doc_id").distinct(), "row"), "similar")
@@ -41,8 +42,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     kept = staged(members.groupBy("component_id").agg(first).select("first.row"), "kept")
     repeated = members.where("n > 1").select("row")
     copies = members.select("row").join(kept, "row", "left_anti").union(repeated)
-    once = rows_with_ids(rows, staged(repeated.join(kept, "row", "left_semi"), "repeated"), "row").dropDuplicates(["row"])
-    return rows.join(copies, "row", "left_anti").unionByName(once).select(docs.columns)
+    once = staged(repeated.join(kept, "row", "left_semi"), "repeated")
+
+    name = "row_hash"
+    while name in docs.columns:
+        name += "_"
+    hashed = docs.withColumn(name, row)
+    single = rows_with_ids(hashed, once.withColumnRenamed("row", name), name).dropDuplicates([name])
+    others = hashed.join(copies.withColumnRenamed("row", name), name, "left_anti")
+    return others.unionByName(single).drop(name)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
