@@ -6,7 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from zoneflow.operators.aggregate import daily_sales
+from zoneflow.operators.aggregate import daily_sales, top_products
+from zoneflow.operators.audit import silences
 from zoneflow.plans import jobs
 
 
@@ -56,3 +57,28 @@ def test_backlog_counts_rows_and_records_per_day(spark, tmp_path):
     path = str(tmp_path / "quarantine")
     spark.createDataFrame([("a", day), ("a", day), ("b", day)], "record_id string, arrival_ts timestamp").write.parquet(path)
     assert [tuple(r) for r in jobs.quarantine_backlog(spark, path).collect()] == [(date(2024, 3, 5), 3, 2)]
+
+
+def test_silences_are_longer_than_a_day(spark):
+    rows = [
+        ("a", "2024-03-01 10:00:00"), ("a", "2024-03-01 10:00:00"), ("a", "2024-03-02 10:00:00"), ("a", "2024-03-03 10:00:01"),
+        ("b", "2024-03-01 00:00:00"), ("b", "2024-03-01 23:00:00"), ("A", "2024-03-03 09:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "source_id string, ts string").selectExpr("source_id", "CAST(ts AS timestamp) arrival_ts")
+    got = silences(df).selectExpr("source_id", "CAST(silent_from AS string)", "CAST(silent_until AS string)").collect()
+    assert sorted(map(tuple, got)) == [("a", "2024-03-02 10:00:00", "2024-03-03 10:00:01"), ("b", "2024-03-01 23:00:00", None)]
+    assert silences(df.limit(0)).count() == 0
+
+
+def test_top_products_subtract_refunds_and_share_ranks(spark):
+    rows = [
+        ("N", 5, [(1.005, 2, "x"), (3.0, 1, "y"), None, (None, 1, "x"), (1.0, None, "x"), (1.0, 1, None)]),
+        ("N", -5, [(0.98, 1, "y"), (9.0, 1, "z")]),
+        ("N", None, [(float("nan"), 1, "x"), (1e11, 1, "x")]),
+        (None, 0, [(1.0, 1, "x")]),
+        ("S", 1, None),
+    ]
+    df = spark.createDataFrame(rows, "region string, sales int, items array<struct<price:double,qty:bigint,sku:string>>")
+    assert sorted(map(tuple, top_products(df, most=1).collect()), key=repr) == [
+        ("N", "x", Decimal("2.02"), 1), ("N", "y", Decimal("2.02"), 1), (None, "x", Decimal("1.00"), 1)
+    ]

@@ -82,6 +82,24 @@ def duplicate_ids(curated: DataFrame, id_col: str = "id") -> DataFrame:
     return per_id.where(F.col("rows") > 1)
 
 
+def top_products(df: DataFrame, most: int = 10) -> DataFrame:
+    """Per region, the products with the highest revenue over the line items of ``df``.
+
+    Revenue is the exact sum of ``qty`` times ``price`` in cents; items of refunds
+    (rows with negative ``sales``) are subtracted. Items that lack a part, or whose
+    price is no amount of up to ten digits, don't count. Equal revenues share a
+    ``rank``, so ties can give more than ``most`` rows. Spark drops lower ranks
+    before it gathers a region's products.
+    """
+    price = F.col("item.price").try_cast("decimal(12,2)")
+    revenue = F.when(F.col("sales") < 0, -price).otherwise(price) * F.col("item.qty")
+    items = df.select("region", "sales", F.explode("items").alias("item"))
+    sold = items.select("region", "item.sku", revenue.alias("revenue")).where("sku IS NOT NULL AND revenue IS NOT NULL")
+    totals = sold.groupBy("region", "sku").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    order = Window.partitionBy("region").orderBy(F.desc("revenue"))
+    return totals.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= most)
+
+
 TOTAL_SALES_BY_REGION_SQL = """
 SELECT region, CAST(SUM(sales) AS DECIMAL(22,2)) AS total_sales
 FROM curated_history GROUP BY region
@@ -107,6 +125,17 @@ SELECT region, COUNT(*) AS rows, COUNT(*) FILTER (WHERE sales = 0) AS zero_rows
 FROM curated_history GROUP BY region
 """
 
+TOP_PRODUCTS_BY_REGION_SQL = """
+SELECT region, sku, revenue, rank FROM (
+    SELECT region, sku, SUM(revenue) AS revenue, RANK() OVER (PARTITION BY region ORDER BY SUM(revenue) DESC) AS rank
+    FROM (SELECT region, item.sku AS sku,
+                 item.qty * TRY_CAST(item.price AS DECIMAL(12,2)) * CASE WHEN sales < 0 THEN -1 ELSE 1 END AS revenue
+          FROM (SELECT region, sales, UNNEST(items) AS item FROM curated_history))
+    WHERE sku IS NOT NULL AND revenue IS NOT NULL
+    GROUP BY region, sku)
+WHERE rank <= 10
+"""
+
 DUPLICATE_SALE_IDS_SQL = """
 SELECT id, SUM(n) AS rows, COUNT(*) AS distinct_rows
 FROM (SELECT id, sales, amount, category, customer_name, store, ts, items, props, region,

@@ -181,6 +181,11 @@ def curated_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema_changes(value_kinds(lines, keep=("append_day",)).where("type is not null"))
 
 
+def silent_producers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times of more than a day in which a producer sent nothing."""
+    return audit.silences(_inbox(spark, tables_dir))
+
+
 # --- the curated table ---------------------------------------------------------------
 
 
@@ -211,3 +216,7 @@ def duplicate_sale_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curated_rows_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregate.rows_by_region(_curated(spark, tables_dir))
 
+
+def top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that earn most in each region."""
+    return aggregate.top_products(_curated(spark, tables_dir))
