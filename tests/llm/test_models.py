@@ -1,5 +1,6 @@
 """Classifiers, language model, tokenizer, archives and vector search on small made-up rows."""
 
+import hashlib
 import os
 import random
 
@@ -7,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from zoneflow.llm import context_tree
-from zoneflow.llm.bpe import decode_ids, encode_texts
+from zoneflow.llm.bpe import decode_ids, encode_texts, encoding_digests
 from zoneflow.llm.context_tree import language_model_scores, train_context_tree
 from zoneflow.llm.quality import quality_scores, train_quality
 from zoneflow.llm.toxicity import severity, train_severity
@@ -80,6 +81,26 @@ def test_tokens_equal_the_library(documents):
         assert rows[k]["ids"] == ids and rows[k]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_digests_equal_those_of_the_library(documents):
+    long_words = ["b" * 65 + "-" + "é" * 90, "x1" * 200]
+    texts = [" ".join(f"word{k}s, {chr(97 + k % 26) * (k % 9 + 1)}ing" for k in range(3000)), " ".join(["so", *long_words, "<|endoftext|>it's"]), " \n", None, "so"]
+    library = Tokenizer.from_file(VOCABULARY)
+    rows = {r["doc_id"]: tuple(r)[1:] for r in encoding_digests(documents(texts), VOCABULARY).collect()}
+    for k, text in enumerate(texts, 1):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        written, decoded = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        assert rows[k] == (len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (written, decoded)))
+    assert encoding_digests(documents(texts).limit(0), VOCABULARY).count() == 0
+
+
+def test_unknown_ids_are_skipped_in_decoding(spark):
+    rows = [(1, [320, -5, None, 10**6, 321]), (2, None), (3, [])]
+    ids = spark.createDataFrame(rows, "doc_id bigint, ids array<int>")
+    library = Tokenizer.from_file(VOCABULARY)
+    decoded = {r["doc_id"]: r["decoded"] for r in decode_ids(ids, VOCABULARY).collect()}
+    assert decoded == {1: library.decode([320, 321], skip_special_tokens=False), 2: "", 3: ""}
+
+
 def test_archives_store_a_large_payload_once(spark, tmp_path):
     large, small = "é\r\n\r\nWARC/1.1" * 200, "tiny"
     pages = [(1, "http://a/ b", large), (2, None, large), (3, "u", small), (4, "u", small), (5, "u", None), (9, "u", large)]
