@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 from zoneflow.operators import records
 from zoneflow.plans import tables as T
 from zoneflow.sources import curated as C
+from zoneflow.sources import raw as R
 
 
 def plan(df):
@@ -31,3 +34,10 @@ def test_curated_region_filter_prunes_partitions(spark, sf001, tmp_path):
     df = C.read_curated(spark, path).where("region = 'North'").groupBy("region").sum("sales")
     text = plan(df)
     assert "PartitionFilters: [isnotnull(region" in text and "North" in text
+
+
+@pytest.mark.parametrize("chosen", [R.landing_rows])
+def test_choosing_records_by_status_parses_each_payload_once(spark, sf001, chosen):
+    inbox = spark.read.parquet(os.path.join(sf001, "inbox_records.parquet"))
+    rows = chosen(records.normalize_records(inbox, keep=("arrival_ts", "source_id"), with_error=True))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
