@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from zoneflow.operators import records
+from zoneflow.operators import audit, records
 from zoneflow.plans import tables as T
 from zoneflow.sources import curated as C
 from zoneflow.sources import raw as R
@@ -36,7 +36,7 @@ def test_curated_region_filter_prunes_partitions(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(region" in text and "North" in text
 
 
-@pytest.mark.parametrize("chosen", [R.landing_rows])
+@pytest.mark.parametrize("chosen", [R.landing_rows, audit.failure_reasons])
 def test_choosing_records_by_status_parses_each_payload_once(spark, sf001, chosen):
     inbox = spark.read.parquet(os.path.join(sf001, "inbox_records.parquet"))
     rows = chosen(records.normalize_records(inbox, keep=("arrival_ts", "source_id"), with_error=True))
