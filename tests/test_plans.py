@@ -36,7 +36,11 @@ def test_curated_region_filter_prunes_partitions(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(region" in text and "North" in text
 
 
-@pytest.mark.parametrize("chosen", [R.landing_rows, audit.failure_reasons])
+def failures_per_day(normalized):
+    return audit.failures_by_arrival_day(C.quarantine_rows(normalized))
+
+
+@pytest.mark.parametrize("chosen", [R.landing_rows, audit.failure_reasons, failures_per_day])
 def test_choosing_records_by_status_parses_each_payload_once(spark, sf001, chosen):
     inbox = spark.read.parquet(os.path.join(sf001, "inbox_records.parquet"))
     rows = chosen(records.normalize_records(inbox, keep=("arrival_ts", "source_id"), with_error=True))
