@@ -40,7 +40,7 @@ def failures_per_day(normalized):
     return audit.failures_by_arrival_day(C.quarantine_rows(normalized))
 
 
-@pytest.mark.parametrize("chosen", [R.landing_rows, audit.failure_reasons, failures_per_day])
+@pytest.mark.parametrize("chosen", [R.landing_rows, audit.failure_reasons, failures_per_day, C.quarantine_rows])
 def test_choosing_records_by_status_parses_each_payload_once(spark, sf001, chosen):
     inbox = spark.read.parquet(os.path.join(sf001, "inbox_records.parquet"))
     rows = chosen(records.normalize_records(inbox, keep=("arrival_ts", "source_id"), with_error=True))
