@@ -131,3 +131,17 @@ def test_a_file_much_older_than_others_is_still_read(spark, tmp_path):
     for file in (inbox / "b").glob("*.parquet"):
         os.utime(file, (file.stat().st_mtime - 30 * 86400,) * 2)
     assert read() == 2
+
+
+def test_many_failed_records_are_written_by_several_tasks(spark, tmp_path):
+    layout, key = Layout(str(tmp_path)), "spark.sql.adaptive.coalescePartitions.enabled"
+    write_inbox(spark, layout, [(f"r{k}", "2024-03-01 00:00:00", "src", b64(f"[{k}]" * 50)) for k in range(500)], "b1")
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        ingest_once(spark, layout)
+    finally:
+        spark.conf.set(key, previous)
+    for path in (layout.quarantine,):
+        written = spark.read.parquet(path)
+        assert written.count() == 500 and len(written.inputFiles()) > 1

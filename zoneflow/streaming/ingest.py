@@ -101,7 +101,7 @@ def ingest(
             log.info("ingest: batch %d: processed %d records: %s", batch_id, sum(counts.values()), counts)
             outputs = (
                 ("raw", layout.raw, lambda folder: write_landed(landing_rows(batch), folder, **UNREAD_FOLDER)),
-                ("quarantine", layout.quarantine, lambda folder: quarantine_rows(batch).coalesce(1).write.parquet(folder)),
+                ("quarantine", layout.quarantine, lambda folder: quarantine_rows(batch).hint("rebalance").write.parquet(folder)),
                 ("rejected", layout.rejected, lambda folder: rejected_records(batch).coalesce(1).write.parquet(folder)),
             )
             for name, target, write in outputs:
