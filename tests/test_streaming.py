@@ -133,6 +133,17 @@ def test_a_file_much_older_than_others_is_still_read(spark, tmp_path):
     assert read() == 2
 
 
+def test_records_of_one_file_are_spread_over_tasks(spark, tmp_path):
+    layout = Layout(str(tmp_path))
+    write_inbox(spark, layout, [(f"r{k}", "2024-03-01 00:00:00", "src", b64("[1]")) for k in range(200)], "b1")
+
+    def with_task(stream):
+        return records.normalize_records(stream.withColumn("source_id", F.spark_partition_id().cast("string")), keep=("arrival_ts", "source_id"), with_error=True)
+
+    streams.await_all(streams.ingest(streams.read_inbox(spark, layout.inbox), layout, with_task, NOW))
+    assert spark.read.parquet(layout.rejected).select("source_id").distinct().count() > 1
+
+
 def test_many_failed_records_are_written_by_several_tasks(spark, tmp_path):
     layout, key = Layout(str(tmp_path)), "spark.sql.adaptive.coalescePartitions.enabled"
     write_inbox(spark, layout, [(f"r{k}", "2024-03-01 00:00:00", "src", b64(f"[{k}]" * 50)) for k in range(500)], "b1")

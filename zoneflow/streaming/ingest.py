@@ -88,7 +88,8 @@ def ingest(
     file for each hour unless Spark splits an hour that is too large for a task.
     Failed records go to the quarantine outside the raw root with their original
     data. Every dropped or failed record is also logged by ID with the reason,
-    and the number of records processed is reported. Each record is parsed once.
+    and the number of records processed is reported. Each record is parsed once,
+    and the records of a few large files are spread over all cores first.
     """
     _refuse_owned(stream.sparkSession, layout.raw, layout.quarantine, layout.rejected)
     state = layout.checkpoint("ingest")
@@ -109,7 +110,8 @@ def ingest(
         finally:
             batch.unpersist()
 
-    writer = _transform(stream, transform).writeStream.foreachBatch(land).option("checkpointLocation", state)
+    spread = stream.repartition(2 * stream.sparkSession.sparkContext.defaultParallelism)
+    writer = _transform(spread, transform).writeStream.foreachBatch(land).option("checkpointLocation", state)
     return [_start(writer, trigger).start()]
 
 
