@@ -153,6 +153,6 @@ def test_many_failed_records_are_written_by_several_tasks(spark, tmp_path):
         ingest_once(spark, layout)
     finally:
         spark.conf.set(key, previous)
-    for path in (layout.quarantine,):
+    for path in (layout.quarantine, layout.rejected):
         written = spark.read.parquet(path)
         assert written.count() == 500 and len(written.inputFiles()) > 1

@@ -103,7 +103,7 @@ def ingest(
             outputs = (
                 ("raw", layout.raw, lambda folder: write_landed(landing_rows(batch), folder, **UNREAD_FOLDER)),
                 ("quarantine", layout.quarantine, lambda folder: quarantine_rows(batch).hint("rebalance").write.parquet(folder)),
-                ("rejected", layout.rejected, lambda folder: rejected_records(batch).coalesce(1).write.parquet(folder)),
+                ("rejected", layout.rejected, lambda folder: rejected_records(batch).hint("rebalance").write.parquet(folder)),
             )
             for name, target, write in outputs:
                 write_once(spark, f"{state}/batches/{batch_id:09d}/{name}", target, write)
