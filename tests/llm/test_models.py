@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from zoneflow.llm import context_tree
-from zoneflow.llm.bpe import decode_ids, encode_texts, encoding_digests
+from zoneflow.llm.bpe import decode_ids, encode_texts, encoding_digests, frequent_words
 from zoneflow.llm.context_tree import language_model_scores, train_context_tree
 from zoneflow.llm.quality import quality_scores, train_quality
 from zoneflow.llm.toxicity import severity, train_severity
@@ -131,3 +131,11 @@ def test_search_equals_brute_force(spark):
     for r in top_inner_products(frame, frame.where("vec_id % 50 = 0"), 5).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((-r["score"], r["vec_id"]))
     assert got == {q: sorted((-int(whole[q] @ v), k) for k, v in whole.items() if k != q)[:5] for q in range(0, 300, 50)}
+
+
+def test_frequent_words_are_counted_in_all_texts(documents):
+    names = ["".join(chr(97 + int(digit)) for digit in f"{k:05}") for k in range(25_000)]
+    docs = documents([*names, *names[::2500]])
+    with open(VOCABULARY, encoding="utf-8") as file:
+        words = frequent_words(docs, file.read(), most=10)
+    assert sorted(row["word"] for row in words.collect()) == names[::2500]

@@ -1,7 +1,7 @@
 """Byte-pair encoding of whole texts into token ids, and back.
 
 Made for word-level vocabularies that drop white space. The most frequent words
-of a sample of the corpus are merged once and compiled into a shared lexicon;
+of the corpus are merged once and compiled into a shared lexicon;
 every batch looks its distinct words up there and merges only the ones that are
 missing, by the vocabulary's own merge order, so the ids are exact for any text.
 """
@@ -20,18 +20,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from zoneflow.llm.storage import in_small_batches, shared_folder
+from zoneflow.llm.storage import in_small_batches, shared_folder, staged
 from zoneflow.llm.word_lexicon import WordLexicon, build_lexicon
 from zoneflow.settings import run_folder
 
 _LEXICON_WORDS = 100_000
-_SAMPLED_TEXTS = 20_000
-_GATHERED_WORDS = 200_000
+_GATHERED_WORDS = 100_000
 _SHORT = 64
 _REMEMBERED = 300_000
 _NEVER = 1 << 30
@@ -216,26 +215,21 @@ def _shared(spark: SparkSession, definition: str):
 _LOADED: dict = {}
 
 
-def frequent_words(docs: DataFrame, definition: str, most: int = _LEXICON_WORDS, texts: int = _SAMPLED_TEXTS) -> DataFrame:
-    """The most frequent words of about ``texts`` texts as ``word``; ties in order of the word.
+def frequent_words(docs: DataFrame, definition: str, most: int = _LEXICON_WORDS) -> DataFrame:
+    """The most frequent words of all texts as ``word``, at most ``most``.
 
-    The words only fill the lexicon, which saves time and never changes an id, so
-    a sample of fixed size does for any corpus.
+    Words of equal frequency are taken together or not at all, so no task has to
+    rank the words; only the different frequencies are ranked.
     """
     load = _shared(docs.sparkSession, definition)
-    rows = docs.count()
-    if rows > texts:
-        docs = docs.sample(texts / rows, seed=7)
 
     def count(batches):
         counts: Counter[str] = Counter()
 
         def gathered():
-            rows = list(counts.items())
+            words, n = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
             counts.clear()
-            for start in range(0, len(rows), 50_000):
-                words, n = zip(*rows[start : start + 50_000], strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n, pa.int64())], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([words, n], ["word", "n"])
 
         for batch in batches:
             for text in batch.column("text"):
@@ -244,8 +238,12 @@ def frequent_words(docs: DataFrame, definition: str, most: int = _LEXICON_WORDS,
                     yield from gathered()
         yield from gathered()
 
-    counts = in_small_batches(docs).select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "word").limit(most).select("word")
+    partial = in_small_batches(docs).select("text").mapInArrow(count, "word string, n bigint")
+    counts = staged(partial.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    as_frequent = F.sum("words").over(Window.orderBy(F.desc("n"))).alias("as_frequent")
+    frequencies = counts.groupBy("n").agg(F.count("*").alias("words")).select("n", as_frequent)
+    least = frequencies.where(F.col("as_frequent") <= most).agg(F.min("n")).first()[0]
+    return counts.where(F.col("n") >= F.lit(least)).select("word")
 
 
 def share_lexicon(words: DataFrame, definition: str):
@@ -262,7 +260,7 @@ def share_lexicon(words: DataFrame, definition: str):
         content, places = build_lexicon(dict(zip(words, map(np.ndarray.tolist, np.split(ids, np.cumsum(lengths)[:-1])), strict=True)))
         yield pa.RecordBatch.from_pydict({"content": [content], "places": [json.dumps(places)]})
 
-    compiled = words.coalesce(1).mapInArrow(compile_words, "content binary, places string").collect()
+    compiled = words.repartition(1).mapInArrow(compile_words, "content binary, places string").collect()
     content, places = (compiled[0]["content"], json.loads(compiled[0]["places"])) if compiled else build_lexicon({})
     path = run_folder(shared_folder(spark), "lexicon")
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
