@@ -32,7 +32,8 @@ from zoneflow.settings import run_folder
 _LEXICON_WORDS = 100_000
 _GATHERED_WORDS = 100_000
 _SHORT = 64
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
+_TEXTS_AT_ONCE = 250
 _NEVER = 1 << 30
 
 
@@ -49,7 +50,8 @@ class WordBpe:
         self.ranks = {tuple(pair if isinstance(pair, list) else pair.split(" ")): rank for rank, pair in enumerate(model["merges"])}
         self.special = {token["content"]: token["id"] for token in parts["added_tokens"]}
         self.tokens = {number: token for token, number in (self.vocabulary | self.special).items()}
-        rules = Tokenizer.from_str(definition)
+        # Only the rules are used, so the vocabulary is not loaded a second time.
+        rules = Tokenizer.from_str(json.dumps(parts | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
         self._normalize = rules.normalizer.normalize_str
         self._split = rules.pre_tokenizer.pre_tokenize_str
         size = 2 + max(ord(token) for token in self.vocabulary if len(token) == 1)
@@ -320,6 +322,13 @@ def _runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def _few_texts(batches):
+    """The batches in parts of few texts, as the words of each part are held several times over."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            yield batch.slice(start, _TEXTS_AT_ONCE)
+
+
 def _encoder(docs: DataFrame, vocabulary_path: str):
     """How tasks open the vocabulary, and a lexicon made for these texts."""
     with open(vocabulary_path, encoding="utf-8") as file:
@@ -336,7 +345,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def encode(batches):
         known = _KnownWords(load(), open_lexicon())
-        for batch in batches:
+        for batch in _few_texts(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), known.encode(batch.column("text"))], ["doc_id", "ids"])
 
     return in_small_batches(docs).select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
@@ -370,7 +379,7 @@ def encoding_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def digest(batches):
         known = _KnownWords(load(), open_lexicon())
         numbers = pa.array(map(str, range(len(known.bpe.names))), pa.large_string())
-        for batch in batches:
+        for batch in _few_texts(batches):
             ids = known.encode(batch.column("text"))
             written = _joined(numbers, ids.values.to_numpy(), ids.offsets.to_numpy())
             columns = [batch.column("doc_id"), ids.value_lengths().cast(pa.int64()), _sha256(written), _sha256(known.bpe.decode(ids))]
