@@ -9,6 +9,7 @@ from payload_encoding import b64
 from pyspark.sql import functions as F
 from reference_transformer import canonical, transform
 
+from zoneflow.functions import payload as P
 from zoneflow.operators import records
 
 SCHEMA = "record_id string, arrival_ts timestamp, source_id string, data string"
@@ -156,6 +157,13 @@ def test_envelope_null_and_empty_batches(spark):
     assert records.explode_envelope(batches).count() == 3
 
 
+def test_base64_ignores_foreign_characters_but_not_missing_padding(spark):
+    data = ["QUFB", "QQ==", "Q Q=\n=", "QUF\u2003B", "Q-Q==", "QQ", "QQ  ", "QUE ", "QQ=", "QQ==QQ==", "QUFBQ", "", None]
+    want = [b"AAA", b"A", b"A", b"AAA", b"A", None, None, None, None, None, None, b"", None]
+    rows = spark.createDataFrame(list(enumerate(data)), "n int, data string").select("n", P.base64_bytes("data").alias("raw"))
+    assert [None if r.raw is None else bytes(r.raw) for r in rows.orderBy("n").collect()] == want
+
+
 def test_failure_reasons_and_late_events(spark):
     from zoneflow.operators import audit
     from zoneflow.operators.standardize import standardize_sales
