@@ -47,7 +47,7 @@ def test_choosing_records_by_status_parses_each_payload_once(spark, sf001, chose
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
 
 
-@pytest.mark.parametrize("chosen", [audit.failure_reasons, failures_per_day])
+@pytest.mark.parametrize("chosen", [audit.failure_reasons, failures_per_day, C.quarantine_rows])
 def test_clean_data_is_decoded_without_matching_it_to_a_pattern_first(spark, sf001, chosen):
     inbox = spark.read.parquet(os.path.join(sf001, "inbox_records.parquet"))
     rows = chosen(records.normalize_records(inbox, keep=("arrival_ts", "source_id"), with_error=True))
