@@ -53,3 +53,9 @@ def test_clean_data_is_decoded_without_matching_it_to_a_pattern_first(spark, sf0
     rows = chosen(records.normalize_records(inbox, keep=("arrival_ts", "source_id"), with_error=True))
     text = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "unbase64(" in text and "RLIKE" not in text
+
+
+def test_decoded_text_is_stripped_only_outside_braces(spark, sf001):
+    inbox = spark.read.parquet(os.path.join(sf001, "inbox_records.parquet"))
+    text = C.quarantine_rows(records.normalize_records(inbox, with_error=True))._jdf.queryExecution().optimizedPlan().toString()
+    assert "StartsWith(_text" in text and "EndsWith(_text" in text

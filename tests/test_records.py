@@ -164,6 +164,18 @@ def test_base64_ignores_foreign_characters_but_not_missing_padding(spark):
     assert [None if r.raw is None else bytes(r.raw) for r in rows.orderBy("n").collect()] == want
 
 
+def test_a_frames_payloads_are_decoded_like_single_ones(spark):
+    # Made-up payloads: stray characters, missing padding, outer white space, invalid UTF-8.
+    texts = [b"{}", b" {} ", b'{"a": 1}\n', "\u3000{}\x85".encode(), b"{", b"} ", b"", b" ", b"{\xff}", b"{}\xff"]
+    data = [b64(t) for t in texts]
+    data += [d.rstrip("=") for d in data] + [f"{d[:2]}-{d[2:]} " for d in data] + ["!!!", "e30=e30=", None]
+    rows = spark.createDataFrame(list(enumerate(data)), "n int, data string").withColumn("want", P.decode_payload("data"))
+    got = P.with_payload(rows, F.col("data"), "got").orderBy("n").collect()
+    assert [r.got for r in got] == [r.want for r in got]
+    assert [r.got for r in got[:10]] == ["{}", "{}", '{"a": 1}', "{}", "{", "}", "", "", None, None]
+    assert [r.got for r in got[20:28]] == ["{}", "{}", '{"a": 1}', "{}", "{", "}", "", ""]
+
+
 def test_failure_reasons_and_late_events(spark):
     from zoneflow.operators import audit
     from zoneflow.operators.standardize import standardize_sales
