@@ -59,3 +59,10 @@ def test_decoded_text_is_stripped_only_outside_braces(spark, sf001):
     inbox = spark.read.parquet(os.path.join(sf001, "inbox_records.parquet"))
     text = C.quarantine_rows(records.normalize_records(inbox, with_error=True))._jdf.queryExecution().optimizedPlan().toString()
     assert "StartsWith(_text" in text and "EndsWith(_text" in text
+
+
+def test_records_that_are_only_checked_build_no_values(spark, sf001):
+    inbox = spark.read.parquet(os.path.join(sf001, "inbox_records.parquet"))
+    rows = C.quarantine_rows(records.normalize_records(inbox, with_error=True, encode=False))
+    text = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json(") == 1 and "VariantType" not in text and "to_json" not in text.lower()

@@ -176,6 +176,21 @@ def test_a_frames_payloads_are_decoded_like_single_ones(spark):
     assert [r.got for r in got[20:28]] == ["{}", "{}", '{"a": 1}', "{}", "{", "}", "", ""]
 
 
+def test_records_are_checked_as_strictly_without_encoding(spark):
+    # Made-up payloads, most of them broken within the object.
+    texts = ["{}", '{"h": 1}', '{"h": {"h": [1]}}', '{"a": {"b": 1, "b": 2}}', '{"a": 1e400}', '{"a": "\\ud800"}', "", " "]
+    texts += ['{"a": NaN}', '{"a": [01]}', '{"a": {"b": tru}}', '{"a": ["\\q"]}', '{"a": "x\ty"}', '{"a": [1,]}', "{'a': 1}"]
+    texts += ['{"a": 1} {"h": 1}', '{"a": 1}, {"h": 1}', '{"a": 1}]', "[{}]", "null", "5", '""', "\ufeff{}", '{"a": ' + "9" * 1001 + "}"]
+    rows = [(f"r{i}", b64(t.encode())) for i, t in enumerate(texts)] + [(None, b64(b"{}")), ("null", None), ("unpadded", "QQ")]
+    frame = spark.createDataFrame(rows, "record_id string, data string")
+    full = records.normalize_records(frame, keep=(), with_error=True).collect()
+    checked = records.normalize_records(frame, keep=(), with_error=True, encode=False).collect()
+    assert [(r.record_id, r.result, r.error) for r in checked] == [(r.record_id, r.result, r.error) for r in full]
+    assert [(r.record_id, r.data) for r in checked] == rows
+    assert [r.result for r in checked[:8]] == ["Ok"] * 6 + ["Dropped"] * 2
+    assert {r.result for r in checked[8:]} == {"ProcessingFailed"}
+
+
 def test_failure_reasons_and_late_events(spark):
     from zoneflow.operators import audit
     from zoneflow.operators.standardize import standardize_sales
